@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import areas, categories, cohort
+from shoplens.operators import areas, categories, cohort, sequences
 from shoplens.sources import tables
 
 
@@ -79,3 +79,29 @@ def area_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_click_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return areas.product_click_ranking(tables.actions(spark, base_dir),
                                        tables.products(spark, base_dir))
+
+
+# ---- session order and page flows ----------------------------------------------
+
+def session_next_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.session_next_page(tables.actions(spark, base_dir))
+
+
+def page_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.page_jumps(tables.actions(spark, base_dir))
+
+
+def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.page_views(tables.actions(spark, base_dir))
+
+
+def session_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.session_page_paths(tables.actions(spark, base_dir))
+
+
+def frequent_page_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.frequent_page_trigrams(tables.actions(spark, base_dir))
+
+
+def page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.page_conversion(tables.actions(spark, base_dir), tables.users(spark, base_dir))
