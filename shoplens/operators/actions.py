@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import action_kind, id_list, known_id
 
 
-def distinct_actions(raw: DataFrame) -> DataFrame:
-    """One row per ``action_seq``.
+KIND_COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids", "search_keyword")
 
-    Rows equal in ``action_seq`` are exact copies, so keeping any one of them is
-    exact.  The shuffle is on ``action_seq``, a near-unique key, so it cannot
-    skew; map-side partial de-duplication runs first.
+
+def distinct_actions(raw: DataFrame, cols=None) -> DataFrame:
+    """One row per ``action_seq``, optionally projected onto ``cols``.
+
+    Rows equal in ``action_seq`` are exact copies, so a plain ``distinct`` over
+    any projection that keeps ``action_seq`` is exact.  Projecting first lets
+    the scan read only those columns, and the de-duplication is a hash
+    aggregate with map-side partial de-duplication.  The shuffle key includes
+    the near-unique ``action_seq``, so it cannot skew.
     """
-    return raw.dropDuplicates(["action_seq"])
+    if cols is None:
+        return raw.dropDuplicates(["action_seq"])
+    cols = list(dict.fromkeys(["action_seq", *cols]))
+    return raw.select(*cols).distinct()
 
 
 def classify_actions(actions: DataFrame) -> DataFrame:
     """``(action_seq, kind)``; kind is click, order, pay, search or none."""
-    return distinct_actions(actions).select("action_seq", action_kind().alias("kind"))
+    return distinct_actions(actions, KIND_COLUMNS).select("action_seq", action_kind().alias("kind"))
 
 
 def category_touches(actions: DataFrame, keep=("action_seq",)) -> DataFrame:
@@ -43,7 +51,8 @@ def category_touches(actions: DataFrame, keep=("action_seq",)) -> DataFrame:
 
 def category_action_explode(actions: DataFrame) -> DataFrame:
     """``(action_seq, category_id, kind)`` over distinct actions."""
-    return category_touches(distinct_actions(actions)).select("action_seq", "category_id", "kind")
+    return category_touches(distinct_actions(actions, KIND_COLUMNS)).select(
+        "action_seq", "category_id", "kind")
 
 
 def product_clicks(actions: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ def city_click_enrich(actions: DataFrame, cities: DataFrame) -> DataFrame:
 
     The city dimension is broadcast after a size check.
     """
-    clicks = (distinct_actions(actions).where(known_id("click_product_id"))
-              .select("action_seq", "click_product_id", "city_id"))
+    clicks = (distinct_actions(actions, ["click_product_id", "city_id"])
+              .where(known_id("click_product_id")))
     return checked_join(clicks, cities.select("city_id", "city_name", "area"), "city_id") \
         .select("action_seq", "click_product_id", "city_id", "city_name", "area")
 
@@ -83,7 +83,7 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
 
 def product_click_ranking(actions: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` products by clicks overall, then the names of those that have one."""
-    counts = (distinct_actions(actions).where(known_id("click_product_id"))
+    counts = (distinct_actions(actions, ["click_product_id"]).where(known_id("click_product_id"))
               .groupBy(F.col("click_product_id").alias("product_id"))
               .agg(F.count(F.lit(1)).alias("click_count")))
     ranked = top_k(counts, [F.desc("click_count"), F.asc("product_id")], k)

@@ -26,19 +26,22 @@ def _as_age(value):
 
 
 def select_cohort(actions: DataFrame, users: DataFrame, start_date=None, end_date=None,
-                  start_age=None, end_age=None, dedupe: bool = True) -> DataFrame:
+                  start_age=None, end_age=None, dedupe: bool = True, cols=None) -> DataFrame:
     """Actions whose load date and acting user's age lie in the bounds.
 
     Both ranges are inclusive; a ``None``/empty date or an age ``<= 0`` leaves
     that end open.  Users without a ``user_info`` row never belong to a cohort,
     and a null age fails an active age bound.  The user side is a semi-join, so
     repeated user rows never repeat actions; adaptive execution splits the hot
-    crawler user's partition if the join is shuffled.
+    crawler user's partition if the join is shuffled.  ``cols`` limits the
+    returned columns (``action_seq`` always kept) so the scan is pruned.
     """
     lo, hi = _as_date(start_date), _as_date(end_date)
     amin, amax = _as_age(start_age), _as_age(end_age)
+    if cols is not None:
+        actions = actions.select(*dict.fromkeys(["action_seq", "date", "user_id", *cols]))
     if dedupe:
-        actions = distinct_actions(actions)
+        actions = distinct_actions(actions, actions.columns)
     load_day = F.col("date").try_cast("date")
     if lo is not None:
         actions = actions.where(load_day >= F.lit(lo))
@@ -49,7 +52,8 @@ def select_cohort(actions: DataFrame, users: DataFrame, start_date=None, end_dat
         eligible = eligible.where(F.col("age") >= amin)
     if amax is not None:
         eligible = eligible.where(F.col("age") <= amax)
-    return actions.join(eligible.select("user_id"), "user_id", "left_semi")
+    kept = actions.join(eligible.select("user_id"), "user_id", "left_semi")
+    return kept.select(*actions.columns)
 
 
 USER_COHORT_COLUMNS = ["action_seq", "date", "user_id", "session_id", "page_id", "action_time",

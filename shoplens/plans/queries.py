@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import areas, categories, cohort, sequences
+from shoplens.operators import ads, areas, categories, cohort, sequences
 from shoplens.sources import tables
 
 
@@ -105,3 +105,98 @@ def frequent_page_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.page_conversion(tables.actions(spark, base_dir), tables.users(spark, base_dir))
+
+
+# ---- ad clicks ------------------------------------------------------------------
+
+def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.decode_clicks(tables.ads_log(spark, base_dir))
+
+
+def _accepted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.accepted_clicks(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
+
+
+def _city_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.daily_city_ad_clicks(_accepted(spark, base_dir))
+
+
+def ads_log_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _clicks(spark, base_dir)
+
+
+def ad_stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.reject_records(tables.ads_log(spark, base_dir))
+
+
+def blacklist_stream_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.drop_listed_users(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
+
+
+def ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.detect_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
+
+
+def blacklist_state_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    seed = tables.ad_blacklist(spark, base_dir)
+    return ads.blacklist_state(seed, ads.detect_bans(_clicks(spark, base_dir), seed))
+
+
+def accepted_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _accepted(spark, base_dir)
+
+
+def daily_city_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _city_totals(spark, base_dir)
+
+
+def user_day_ad_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.user_day_ad_click_counts(_accepted(spark, base_dir))
+
+
+def daily_area_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.daily_area_ad_clicks(_city_totals(spark, base_dir))
+
+
+def daily_area_top_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.daily_area_top_ads(_city_totals(spark, base_dir))
+
+
+def daily_area_top_ads_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.top_ads_json(ads.daily_area_top_ads(_city_totals(spark, base_dir)))
+
+
+def ad_city_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.ad_city_share(_city_totals(spark, base_dir))
+
+
+def hourly_ad_clicks_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.hourly_ad_clicks_by_area(_accepted(spark, base_dir))
+
+
+def ad_minute_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.ad_minute_clicks(_accepted(spark, base_dir))
+
+
+def last_hour_ad_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.last_hour_ad_trend(_accepted(spark, base_dir))
+
+
+def ad_minute_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.minute_series(ads.last_hour_ad_trend(_accepted(spark, base_dir)))
+
+
+def ad_trend_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.trend_json(ads.minute_series(ads.last_hour_ad_trend(_accepted(spark, base_dir))))
+
+
+def ad_trend_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.ad_trend_panes(_accepted(spark, base_dir))
+
+
+def sliding_hour_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.sliding_window_clicks(ads.ad_trend_panes(_accepted(spark, base_dir)))
+
+
+def cross_day_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ads.cross_day_clicks(_clicks(spark, base_dir))
