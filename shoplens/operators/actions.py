@@ -71,7 +71,7 @@ FROM user_visit_action
 """
 
 # Shared DuckDB fragments: distinct actions with their kind, and parsed lists.
-_DUCK_KIND = """CASE WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click'
+DUCK_KIND = """CASE WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click'
             WHEN order_category_ids IS NOT NULL THEN 'order'
             WHEN pay_category_ids IS NOT NULL THEN 'pay'
             WHEN search_keyword IS NOT NULL THEN 'search'
@@ -85,7 +85,7 @@ def duck_id_list(col: str) -> str:
             f"lambda v: v IS NOT NULL)")
 
 
-DUCK_DISTINCT_ACTIONS = f"(SELECT DISTINCT *, {_DUCK_KIND} AS kind FROM user_visit_action)"
+DUCK_DISTINCT_ACTIONS = f"(SELECT DISTINCT *, {DUCK_KIND} AS kind FROM user_visit_action)"
 
 DUCK_CATEGORY_TOUCHES = f"""(
   SELECT action_seq, click_category_id AS category_id, kind FROM {DUCK_DISTINCT_ACTIONS} a WHERE kind = 'click'

@@ -50,20 +50,24 @@ def hot_sessions(actions: DataFrame, hot_rows: int = HOT_SESSION_ROWS,
 
 
 def session_steps(actions: DataFrame, hot: DataFrame | None = None,
-                  hot_rows: int = HOT_SESSION_ROWS, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+                  hot_rows: int = HOT_SESSION_ROWS, fraction: float = SAMPLE_FRACTION,
+                  group_cols=()) -> DataFrame:
     """Distinct actions with their order in the session.
 
     Adds ``step`` (1-based position by ``action_time`` then ``action_seq``),
     ``next_page_id``, ``next_action_seq`` and ``next2_page_id`` (the page two
     actions ahead); successors are null past the session's end.  ``actions``
-    may hold exact copies; they count once.
+    may hold exact copies; they count once.  ``group_cols`` order sessions
+    separately per group (for instance per report task).
     """
+    group_cols = list(group_cols)
     if hot is None:
         hot = hot_sessions(actions, hot_rows, fraction)
     rows = actions.join(bounded_broadcast(hot), "session_id", "left") \
         .withColumn("hot", F.coalesce(F.col("hot"), F.lit(False)))
     rows = rows.withColumn("bucket", F.when(F.col("hot"), F.col("action_time")).otherwise(F.lit("")))
-    w = Window.partitionBy("session_id", "bucket").orderBy("action_time", "action_seq")
+    keys = [*group_cols, "session_id", "bucket"]
+    w = Window.partitionBy(*keys).orderBy("action_time", "action_seq")
     rows = (rows.withColumn("_prev_seq", F.lag("action_seq").over(w))
             .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("action_seq")))
             .drop("_prev_seq"))
@@ -73,14 +77,14 @@ def session_steps(actions: DataFrame, hot: DataFrame | None = None,
             .withColumn("_n2", F.lead("page_id", 2).over(w)))
 
     heads = (rows.where(F.col("hot"))
-             .groupBy("session_id", "bucket")
+             .groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_cnt"),
                   F.max(F.when(F.col("_pos") == 1, F.col("page_id"))).alias("_h1"),
                   F.max(F.when(F.col("_pos") == 1, F.col("action_seq"))).alias("_h1s"),
                   F.max(F.when(F.col("_pos") == 2, F.col("page_id"))).alias("_h2")))
-    wb = Window.partitionBy("session_id").orderBy("bucket")
+    wb = Window.partitionBy(*group_cols, "session_id").orderBy("bucket")
     edges = heads.select(
-        "session_id", "bucket",
+        *keys,
         F.coalesce(F.sum("_cnt").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         F.lead("_h1", 1).over(wb).alias("_nb1"),
@@ -88,7 +92,7 @@ def session_steps(actions: DataFrame, hot: DataFrame | None = None,
         F.when(F.lead("_cnt", 1).over(wb) >= 2, F.lead("_h2", 1).over(wb))
          .otherwise(F.lead("_h1", 2).over(wb)).alias("_nb2"))
 
-    out = rows.join(edges, ["session_id", "bucket"], "left")
+    out = rows.join(edges, keys, "left")
     return (out.withColumn("step", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("bigint"))
             .withColumn("next_page_id", F.coalesce("_n1", "_nb1"))
             .withColumn("next_action_seq", F.coalesce("_s1", "_nb1s"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import ads, areas, categories, cohort, sequences
-from shoplens.sources import tables
+from shoplens.operators import activity, ads, areas, categories, cohort, sequences, tasks
+from shoplens.plans import offline, warehouse
+from shoplens.session import work_dir
+from shoplens.sources import conditions, tables
 
 
 # ---- action log -----------------------------------------------------------------
@@ -200,3 +202,81 @@ def sliding_hour_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_day_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.cross_day_clicks(_clicks(spark, base_dir))
+
+
+# ---- sessions, users and data quality -------------------------------------------
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.session_summary(tables.actions(spark, base_dir))
+
+
+def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.user_daily_activity(tables.actions(spark, base_dir))
+
+
+def late_loaded_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.late_loaded_actions(tables.actions(spark, base_dir))
+
+
+def search_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.search_keyword_counts(tables.actions(spark, base_dir))
+
+
+def visit_action_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.visit_action_quality_report(
+        tables.actions(spark, base_dir), tables.users(spark, base_dir),
+        tables.cities(spark, base_dir), tables.products(spark, base_dir))
+
+
+def banned_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.banned_user_activity(blacklist_state_table(spark, base_dir),
+                                         tables.actions(spark, base_dir))
+
+
+# ---- parameterised offline reports -----------------------------------------------
+
+def report_condition_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conditions.parse_conditions(tables.report_conditions(spark, base_dir))
+
+
+def _task_reports(spark: SparkSession, base_dir: str) -> dict:
+    parsed = conditions.parse_conditions(tables.report_conditions(spark, base_dir))
+    return tasks.all_task_reports(tables.actions(spark, base_dir), tables.users(spark, base_dir), parsed)
+
+
+def top_categories_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _task_reports(spark, base_dir)["categories"]
+
+
+def top_sessions_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _task_reports(spark, base_dir)["sessions"]
+
+
+def page_conversion_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _task_reports(spark, base_dir)["conversion"]
+
+
+def offline_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run every report condition, writing result tables under the work folder."""
+    out_dir = work_dir(spark, "offline_reports", fresh=True)
+    return offline.run_offline_reports(tables.actions(spark, base_dir), tables.users(spark, base_dir),
+                                       tables.report_conditions(spark, base_dir), out_dir)
+
+
+def area_top_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the area result table with the current top products and read it back."""
+    table_dir = work_dir(spark, "area_click_top", fresh=True)
+    offline.replace_table(area_top_products(spark, base_dir), table_dir)
+    return offline.read_current(spark, table_dir)
+
+
+def visit_action_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = work_dir(spark, "warehouse", fresh=True)
+    return warehouse.load_actions(tables.actions(spark, base_dir), f"{root}/user_visit_action",
+                                  f"{root}/user_visit_action_quarantine")
+
+
+def dimension_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    sources = {name: tables.read_table(spark, base_dir, name)
+               for name in ("user_info", "city_info", "product_info")}
+    return warehouse.refresh_dimensions(sources, work_dir(spark, "warehouse", fresh=True))
