@@ -249,6 +249,31 @@ def trend_json(series: DataFrame) -> DataFrame:
         "series", lambda p: utc_hh_mm(p["minute"]), "click_count").alias("trend"))
 
 
+def watermarked_city_totals(accepted: DataFrame, lateness_ms: int = 10 * MS_MINUTE) -> DataFrame:
+    """Daily per-city totals that drop clicks later than the allowed delay.
+
+    Micro-batches are arrival seconds; a click counts when its event time is
+    at least the newest event time of all earlier seconds minus
+    ``lateness_ms``.  That running maximum is computed as a distributed prefix
+    maximum: per second, then per hour (a tiny table), then within each hour,
+    so no window spans the whole stream in one task.
+    """
+    sec = F.unix_seconds(F.date_trunc("second", "arrival_ts"))
+    rows = accepted.withColumn("_sec", sec).withColumn("_ems", epoch_ms("event_ts"))
+    per_sec = rows.groupBy("_sec").agg(F.max("_ems").alias("_m")) \
+        .withColumn("_hour", F.floor(F.col("_sec") / 3600))
+    per_hour = per_sec.groupBy("_hour").agg(F.max("_m").alias("_hm"))
+    hours_before = per_hour.select(
+        "_hour", F.max("_hm").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prev_hours"))
+    in_hour = Window.partitionBy("_hour").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (per_sec.withColumn("_prev_in_hour", F.max("_m").over(in_hour))
+             .join(hours_before, "_hour")
+             .select("_sec", (F.greatest("_prev_hours", "_prev_in_hour") - lateness_ms).alias("_w")))
+    counted = rows.join(marks, "_sec").where(F.col("_w").isNull() | (F.col("_ems") >= F.col("_w")))
+    return daily_city_ad_clicks(counted)
+
+
 def cross_day_clicks(clicks: DataFrame) -> DataFrame:
     """Valid clicks per (event day, arrival day)."""
     return (clicks.groupBy(F.col("day").alias("event_day"), utc_day("arrival_ts").alias("arrival_day"))
@@ -307,6 +332,8 @@ ACCEPTED_AD_CLICKS_SQL = duck_ads_with() + f"SELECT {_CLICK_COLS} FROM accepted"
 DAILY_CITY_AD_CLICKS_SQL = duck_ads_with() + "SELECT * FROM city_totals"
 USER_DAY_AD_CLICK_COUNTS_SQL = duck_ads_with() + \
     "SELECT userid, day, adid, CAST(count(*) AS BIGINT) AS click_count FROM accepted GROUP BY ALL"
+BLACKLIST_FILTERED_CITY_TOTALS_SQL = duck_ads_with() + \
+    "SELECT day, area, city, adid, CAST(count(*) AS BIGINT) AS click_count FROM allowed GROUP BY ALL"
 DAILY_AREA_AD_CLICKS_SQL = duck_ads_with() + "SELECT * FROM area_totals"
 DAILY_AREA_TOP_ADS_SQL = duck_ads_with() + "SELECT day, area, adid, click_count, rank FROM top_ads"
 DAILY_AREA_TOP_ADS_JSON_SQL = duck_ads_with() + """SELECT day, area, strftime(day, '%Y-%m-%d') || ':' || area AS day_area,
@@ -340,3 +367,11 @@ def _ad_city_share_sql() -> str:
 
 
 AD_CITY_SHARE_SQL = _ad_city_share_sql()
+
+DAILY_CITY_AD_CLICKS_WATERMARKED_SQL = duck_ads_with() + """, secs AS (
+  SELECT epoch(date_trunc('second', arrival_ts))::BIGINT AS sec, max(ms) AS m FROM accepted GROUP BY 1),
+marks AS (SELECT sec, max(m) OVER (ORDER BY sec ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000 AS w
+          FROM secs)
+SELECT day, area, city, adid, CAST(count(*) AS BIGINT) AS click_count
+FROM accepted a JOIN marks k ON epoch(date_trunc('second', a.arrival_ts))::BIGINT = k.sec
+WHERE k.w IS NULL OR a.ms >= k.w GROUP BY ALL"""

@@ -200,6 +200,11 @@ def sliding_hour_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.sliding_window_clicks(ads.ad_trend_panes(_accepted(spark, base_dir)))
 
 
+def daily_city_ad_clicks_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals with a 10 minute lateness limit behind event-time progress."""
+    return ads.watermarked_city_totals(_accepted(spark, base_dir), 10 * 60_000)
+
+
 def cross_day_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.cross_day_clicks(_clicks(spark, base_dir))
 
