@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import activity, ads, areas, categories, cohort, sequences, tasks
+from shoplens.operators import activity, ads, areas, categories, cohort, sequences, sketches, tasks
 from shoplens.plans import offline, warehouse
 from shoplens.session import work_dir
 from shoplens.sources import conditions, tables
@@ -285,3 +285,25 @@ def dimension_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     sources = {name: tables.read_table(spark, base_dir, name)
                for name in ("user_info", "city_info", "product_info")}
     return warehouse.refresh_dimensions(sources, work_dir(spark, "warehouse", fresh=True))
+
+
+# ---- approximate statistics ------------------------------------------------------
+
+def approx_daily_ad_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_daily_ad_unique_users(_accepted(spark, base_dir))
+
+
+def approx_category_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_category_unique_users(tables.actions(spark, base_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_session_length_quantiles(tables.actions(spark, base_dir))
+
+
+def approx_area_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.area_heavy_products(city_click_enrich(spark, base_dir))
+
+
+def approx_ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.count_min_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
