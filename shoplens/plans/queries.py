@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import activity, ads, areas, categories, cohort, sequences, sketches, tasks
+from shoplens.operators import activity, ads, areas, categories, cohort, graph, sequences, sketches, tasks
 from shoplens.plans import offline, warehouse
 from shoplens.session import work_dir
 from shoplens.sources import conditions, tables
@@ -307,3 +307,13 @@ def approx_area_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.count_min_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
+
+
+# ---- page graph -------------------------------------------------------------------
+
+def page_jump_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.pagerank(page_jumps(spark, base_dir))
+
+
+def page_reachability_hops(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.reachability_hops(page_jumps(spark, base_dir), start=1)
