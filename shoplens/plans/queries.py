@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import activity, ads, areas, categories, cohort, graph, sequences, sketches, tasks
+from shoplens.operators import (activity, ads, areas, categories, cohort, graph, learning, sequences,
+                                sketches, tasks)
 from shoplens.plans import offline, warehouse
 from shoplens.session import work_dir
 from shoplens.sources import conditions, tables
@@ -317,3 +318,25 @@ def page_jump_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_reachability_hops(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.reachability_hops(page_jumps(spark, base_dir), start=1)
+
+
+# ---- learned analyses -------------------------------------------------------------
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.recommend_products(tables.actions(spark, base_dir), tables.products(spark, base_dir))
+
+
+def session_purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.purchase_propensity(tables.actions(spark, base_dir), tables.users(spark, base_dir))
+
+
+def ad_click_bot_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.bot_scores(_clicks(spark, base_dir), blacklist_state_table(spark, base_dir))
+
+
+def ad_click_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.click_forecast(_accepted(spark, base_dir))
+
+
+def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.user_segments(tables.actions(spark, base_dir), tables.users(spark, base_dir))
