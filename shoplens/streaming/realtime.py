@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.timecols import MS_MINUTE, epoch_ms, truncate_ts
 from shoplens.operators import ads
-from shoplens.plans.offline import read_text, write_text_atomically
+from shoplens.plans.sinks import VersionedTable
 from shoplens.streaming.batchlog import BatchLog
 
 DELTA_KINDS = {
@@ -60,35 +60,6 @@ CITY_SCHEMA = T.StructType([f for f in DELTA_SCHEMA.fields if f.name in DELTA_KI
 TOTAL_KEYS = ["day", "area", "city", "adid"]
 
 
-class VersionedTable:
-    """A table replaced whole per batch; the pointer records the batch absorbed."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
-        self.spark, self.dir, self.schema = spark, os.path.join(root, name), schema
-
-    def _pointer(self):
-        text = read_text(self.spark, os.path.join(self.dir, "_CURRENT"))
-        if not text:
-            return None, -1
-        version, batch = text.split()
-        return version, int(batch)
-
-    def absorbed(self) -> int:
-        return self._pointer()[1]
-
-    def read(self) -> DataFrame:
-        version, _ = self._pointer()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.dir, version))
-
-    def replace(self, df: DataFrame, batch_id: int) -> None:
-        version = f"v-{batch_id}-{os.urandom(6).hex()}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(os.path.join(self.dir, version))
-        write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"), f"{version} {batch_id}")
-
-
 class AdClickJob:
     """State, outputs and per-batch logic of the ad-click stream."""
 

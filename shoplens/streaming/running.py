@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators import ads
-from shoplens.streaming.realtime import CITY_SCHEMA, TOTAL_KEYS, VersionedTable
+from shoplens.plans.sinks import VersionedTable
+from shoplens.streaming.realtime import CITY_SCHEMA, TOTAL_KEYS
 
 TOP_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
