@@ -44,26 +44,34 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Split each ``value`` and classify it; adds the typed fields and ``reason``.
 
     ``reason`` is null for a valid record, else the first that applies:
-    null_value, empty, field_count or bad_number.
+    null_value, empty, field_count or bad_number.  The value is split once
+    and each number parsed once, in staged projections, so the per-row work
+    stays a single pass of the text.
     """
-    fields = F.split(F.col("value"), ",", -1)
-    ms, userid, adid = (integer_or_null(F.get(fields, i)) for i in (0, 3, 4))
+    base = ["kafka_partition", "kafka_offset", "arrival_ts", "value"]
+    split = records.select(*base, F.split(F.col("value"), ",", -1).alias("_f"))
+    typed = split.select(
+        *base, F.size("_f").alias("_n"), F.get("_f", 1).alias("_area"), F.get("_f", 2).alias("_city"),
+        *[integer_or_null(F.get("_f", i)).alias(name) for i, name in ((0, "_ms"), (3, "_uid"), (4, "_ad"))])
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.col("value") == "", F.lit("empty"))
-              .when(F.size(fields) != 5, F.lit("field_count"))
-              .when(ms.isNull() | userid.isNull() | adid.isNull(), F.lit("bad_number")))
-    return records.select(
-        "kafka_partition", "kafka_offset", "arrival_ts", "value",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.timestamp_millis(ms)).alias("event_ts"),
-        F.when(reason.isNull(), F.get(fields, 1)).alias("area"),
-        F.when(reason.isNull(), F.get(fields, 2)).alias("city"),
-        F.when(reason.isNull(), userid).alias("userid"),
-        F.when(reason.isNull(), adid).alias("adid"))
+              .when(F.col("_n") != 5, F.lit("field_count"))
+              .when(F.col("_ms").isNull() | F.col("_uid").isNull() | F.col("_ad").isNull(),
+                    F.lit("bad_number")))
+    classified = typed.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return classified.select(
+        *base, "reason",
+        F.when(ok, F.timestamp_millis("_ms")).alias("event_ts"),
+        F.when(ok, F.col("_area")).alias("area"), F.when(ok, F.col("_city")).alias("city"),
+        F.when(ok, F.col("_uid")).alias("userid"), F.when(ok, F.col("_ad")).alias("adid"))
 
 
 def decoded_clicks(parsed: DataFrame) -> DataFrame:
-    return (parsed.where(F.col("reason").isNull())
+    # A valid record always has a user id; stating it keeps every consumer of
+    # the decoded clicks on one identical plan, so the de-duplication shuffle
+    # is shared (exchange reuse) instead of repeated per consumer.
+    return (parsed.where(F.col("reason").isNull() & F.col("userid").isNotNull())
             .withColumn("day", utc_day("event_ts"))
             .select(*CLICK_COLUMNS))
 
@@ -92,7 +100,7 @@ def drop_listed_users(clicks: DataFrame, ban_list: DataFrame) -> DataFrame:
     broadcasts it when its size estimate is under the broadcast threshold,
     and adaptive execution re-plans a shuffle join once the real size is known.
     """
-    kept = clicks.join(ban_list.select("userid").distinct(), "userid", "left_anti")
+    kept = clicks.join(ban_list.select("userid"), "userid", "left_anti")
     return kept.select(*clicks.columns)
 
 
