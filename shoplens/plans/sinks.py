@@ -18,34 +18,55 @@ from shoplens.plans.offline import read_text, write_text_atomically
 
 
 class VersionedTable:
-    """A table replaced whole per batch; the pointer records the batch absorbed."""
+    """A table replaced whole per batch; the pointer records the batch absorbed.
+
+    The pointer file lists recent ``version batch`` pairs, newest last, so a
+    batch run again after a crash can still read the version from before it.
+    """
+
+    KEEP = 4
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
         self.spark, self.dir, self.schema = spark, os.path.join(root, name), schema
 
-    def _pointer(self):
+    def _history(self) -> list[tuple[str, int]]:
         text = read_text(self.spark, os.path.join(self.dir, "_CURRENT"))
         if not text:
-            return None, -1
-        version, batch = text.split()
-        return version, int(batch)
+            return []
+        items = text.split()
+        return [(items[i], int(items[i + 1])) for i in range(0, len(items), 2)]
+
+    def _pointer(self):
+        history = self._history()
+        return history[-1] if history else (None, -1)
 
     def absorbed(self) -> int:
         return self._pointer()[1]
 
-    def read(self) -> DataFrame:
-        version, _ = self._pointer()
+    def _load(self, version: str | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.dir, version))
 
+    def read(self) -> DataFrame:
+        return self._load(self._pointer()[0])
+
+    def version_before(self, batch_id: int) -> tuple[str | None, int]:
+        """The newest version that absorbed only batches before ``batch_id``."""
+        older = [(v, b) for v, b in self._history() if b < batch_id]
+        return older[-1] if older else (None, -1)
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        return self._load(self.version_before(batch_id)[0])
+
     def replace(self, df: DataFrame, batch_id: int) -> None:
         version = f"v-{batch_id}-{os.urandom(6).hex()}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("errorifexists").parquet(os.path.join(self.dir, version))
-        write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"), f"{version} {batch_id}")
-
-
+        history = [(v, b) for v, b in self._history() if b < batch_id][-(self.KEEP - 1):]
+        history.append((version, batch_id))
+        write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"),
+                              " ".join(f"{v} {b}" for v, b in history))
 
 
 def merge_counts(stored: DataFrame, update: DataFrame, keys, count_col: str = "click_count") -> DataFrame:

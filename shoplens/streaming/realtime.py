@@ -55,6 +55,9 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("pane_start", T.TimestampType()), T.StructField("click_count", T.LongType()),
 ])
 
+# Kinds whose running state is periodically folded into one snapshot.
+COMPACTED = ("offsets", "counters", "bans", "panes")
+
 CITY_SCHEMA = T.StructType([f for f in DELTA_SCHEMA.fields if f.name in DELTA_KINDS["city"]])
 
 TOTAL_KEYS = ["day", "area", "city", "adid"]
@@ -65,7 +68,7 @@ class AdClickJob:
 
     def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame,
                  threshold: int = ads.BAN_THRESHOLD, trend_ms: int = ads.TREND_MS,
-                 fail_in_batch: int | None = None):
+                 fail_in_batch: int | None = None, compact_every: int = 4):
         self.spark = spark
         self.out_dir = out_dir
         self.seed = seed.select("userid", "added_at")
@@ -73,6 +76,9 @@ class AdClickJob:
         self.trend_ms = trend_ms
         self.fail_in_batch = fail_in_batch
         self.deltas = BatchLog(spark, out_dir, "deltas", DELTA_SCHEMA)
+        # Running state folded up to some batch; reads take it plus later deltas.
+        self.state = VersionedTable(spark, out_dir, "state", DELTA_SCHEMA)
+        self.compact_every = compact_every
         self.totals = VersionedTable(spark, out_dir, "daily_city_ad_clicks", CITY_SCHEMA)
         self.top_ads = VersionedTable(spark, out_dir, "daily_area_top_ads", T.StructType([
             T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
@@ -85,8 +91,45 @@ class AdClickJob:
     # -- per batch -------------------------------------------------------------
 
     def _delta(self, kind: str, before: int | None = None, upto: int | None = None) -> DataFrame:
-        rows = self.deltas.before(before) if before is not None else self.deltas.upto(upto)
-        return rows.where(F.col("kind") == kind).select(*DELTA_KINDS[kind])
+        """State of ``kind`` from batches before ``before`` (or up to ``upto``; all if neither).
+
+        Compactable kinds read the newest folded state older than the range
+        end plus only the deltas written after it, so the read does not grow
+        with the age of the stream.
+        """
+        end = before if before is not None else (upto + 1 if upto is not None else None)
+        start = -1
+        parts = []
+        if kind in COMPACTED and end is not None:
+            version, start = self.state.version_before(end)
+            if version is not None:
+                parts.append(self.state.read_before(end).where(F.col("kind") == kind)
+                             .select(*DELTA_KINDS[kind]))
+        rows = self.deltas.before(end) if end is not None else self.deltas.upto()
+        rows = rows.where((F.col("kind") == kind) & (F.col("batch_id") > start)) if start >= 0 \
+            else rows.where(F.col("kind") == kind)
+        parts.append(rows.select(*DELTA_KINDS[kind]))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _compact(self, b: int) -> None:
+        """Fold compactable state up to batch ``b`` into one new state version."""
+        folded = [
+            self._delta("offsets", upto=b).groupBy("kafka_partition")
+            .agg(F.max("max_offset").alias("max_offset")),
+            self._delta("counters", upto=b).groupBy("userid", "day", "adid")
+            .agg(F.sum("click_count").alias("click_count")),
+            self._delta("bans", upto=b),
+            self._delta("panes", upto=b).groupBy("adid", "pane_start")
+            .agg(F.sum("click_count").alias("click_count")),
+        ]
+        union = None
+        for kind, df in zip(("offsets", "counters", "bans", "panes"), folded):
+            d = self._as_delta(kind, df)
+            union = d if union is None else union.unionByName(d)
+        self.state.replace(union, b)
 
     @staticmethod
     def _as_delta(kind: str, df: DataFrame) -> DataFrame:
@@ -144,6 +187,8 @@ class AdClickJob:
             self.deltas.write(union, b)
             self._check_fault(b, "after_deltas")
             self._refresh(b)
+            if self.compact_every and (b + 1) % self.compact_every == 0:
+                self._compact(b)
             accepted.unpersist()
             new_bans.unpersist()
         finally:

@@ -29,7 +29,8 @@ def stage(spark, folder, records, batches=3):
 
 
 def run_job(spark, root, seed, fail_in_batch=None):
-    job = AdClickJob(spark, os.path.join(root, "out"), seed, threshold=3, fail_in_batch=fail_in_batch)
+    job = AdClickJob(spark, os.path.join(root, "out"), seed, threshold=3, fail_in_batch=fail_in_batch,
+                     compact_every=2)
     q = job.start(replay_records(spark, os.path.join(root, "in")), os.path.join(root, "ck"),
                   available_now=True)
     q.awaitTermination()
