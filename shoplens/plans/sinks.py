@@ -90,3 +90,23 @@ def upsert_counts(table: VersionedTable, update: DataFrame, keys, update_id: int
     if table.absorbed() < update_id:
         table.replace(merge_counts(table.read(), update, keys, count_col), update_id)
     return table.read()
+
+
+def replace_managed_table(df: DataFrame, name: str, partition_by=None) -> None:
+    """Drop and rewrite a catalog table with ``df`` (overwrite mode)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
+               properties: dict | None = None, max_partitions: int = 1) -> None:
+    """Write a result DataFrame to a JDBC table.
+
+    Spark commits each partition in its own transaction, so small report
+    results are first coalesced (one partition by default) to land in one
+    transaction, as a single batched insert would.  Connection details come
+    from the caller; none are built in.
+    """
+    df.coalesce(max_partitions).write.jdbc(url, table, mode=mode, properties=properties or {})
