@@ -20,6 +20,7 @@ from shoplens.functions.timecols import (MS_HOUR, MS_MINUTE, date_text, epoch_ms
                                          truncate_ts, utc_day, utc_hh_mm)
 from shoplens.operators.areas import share_by_name
 from shoplens.operators.ranking import top_k_per_group
+from shoplens.session import checkpoint_root
 
 BAN_THRESHOLD = 100
 PANE_MS = 20_000
@@ -231,18 +232,35 @@ def sliding_window_clicks(panes: DataFrame, window_ms: int = TREND_MS,
                        "click_count")
 
 
-def default_trend_end(accepted: DataFrame, pane_ms: int = PANE_MS) -> Column:
-    """End of the pane holding the newest click, as a scalar subquery."""
-    newest = accepted.agg(F.max(epoch_ms("event_ts")).alias("_m"))
-    return newest.select(F.timestamp_millis(floor_ms("_m", pane_ms) + pane_ms)).scalar()
+def default_trend_end(panes: DataFrame, pane_ms: int = PANE_MS) -> Column:
+    """End of the pane holding the newest click, as a scalar subquery over panes."""
+    newest = panes.agg(F.max(epoch_ms("pane_start")).alias("_m"))
+    return newest.select(F.timestamp_millis(F.col("_m") + pane_ms)).scalar()
 
 
 def last_hour_ad_trend(accepted: DataFrame, end=None, window_ms: int = TREND_MS) -> DataFrame:
-    """Clicks per ad and minute with event time in ``[end - window, end)``."""
-    end_col = default_trend_end(accepted) if end is None else F.lit(end).cast("timestamp")
+    """Clicks per ad and minute with event time in ``[end - window, end)``.
+
+    With the default end (a pane edge) and a window that is a whole number of
+    panes, the hour is a filter on 20 s pane starts and a sum per minute.
+    The panes are aggregated once and checkpointed -- a small table of ads
+    times panes -- so the default end and the trend read the same
+    materialised panes instead of recomputing the accepted clicks twice.
+    An explicit ``end`` filters the clicks themselves, exact for any instant.
+    """
+    if end is not None:
+        end_col = F.lit(end).cast("timestamp")
+        start_col = F.timestamp_millis(F.unix_millis(end_col) - window_ms)
+        return ad_minute_clicks(accepted.where((F.col("event_ts") >= start_col) & (F.col("event_ts") < end_col)))
+    checkpoint_root(accepted.sparkSession)
+    panes = ad_trend_panes(accepted).checkpoint(eager=True)
+    end_col = default_trend_end(panes)
     start_col = F.timestamp_millis(F.unix_millis(end_col) - window_ms)
-    in_hour = accepted.where((F.col("event_ts") >= start_col) & (F.col("event_ts") < end_col))
-    return ad_minute_clicks(in_hour)
+    if window_ms % PANE_MS:
+        return ad_minute_clicks(accepted.where((F.col("event_ts") >= start_col) & (F.col("event_ts") < end_col)))
+    in_hour = panes.where((F.col("pane_start") >= start_col) & (F.col("pane_start") < end_col))
+    return (in_hour.groupBy("adid", truncate_ts("pane_start", MS_MINUTE).alias("minute"))
+            .agg(F.sum("click_count").cast("bigint").alias("click_count")))
 
 
 def minute_series(trend: DataFrame) -> DataFrame:

@@ -205,7 +205,10 @@ def page_conversion(actions: DataFrame, users: DataFrame, flow=DEFAULT_FLOW, **b
     """
     cohort = select_cohort(actions, users, dedupe=False, **bounds) \
         .select("action_seq", "session_id", "page_id", "action_time")
-    return conversion_of(session_steps(cohort), flow)
+    # Hot sessions are found on the raw log (one sampled column scan) rather
+    # than on the cohort, which would evaluate the cohort join twice; any
+    # choice of hot sessions gives exact results.
+    return conversion_of(session_steps(cohort, hot=hot_sessions(actions)), flow)
 
 
 # ---- DuckDB statements of the same results -------------------------------------------
