@@ -380,7 +380,7 @@ AD_TREND_PANES_SQL = duck_ads_with() + "SELECT adid, epoch_ms(pane_ms) AS pane_s
 SLIDING_HOUR_AD_CLICKS_SQL = duck_ads_with() + f"""SELECT adid, epoch_ms(pane_ms - k * {PANE_MS}) AS window_start,
   epoch_ms(pane_ms - k * {PANE_MS} + {TREND_MS}) AS window_end, CAST(sum(click_count) AS BIGINT) AS click_count
 FROM panes, range(0, {TREND_MS // PANE_MS}) r(k) GROUP BY 1, 2, 3"""
-CROSS_DAY_CLICKS_SQL = duck_ads_with() + """SELECT day AS event_day, CAST(arrival_ts AS DATE) AS arrival_day,
+CROSS_DAY_CLICKS_SQL = duck_ads_with() + """SELECT day AS event_day, CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day,
   CAST(count(*) AS BIGINT) AS click_count FROM clicks GROUP BY ALL"""
 BLACKLIST_STATE_TABLE_SQL = duck_ads_with() + """SELECT userid, 'seed' AS source, added_at AS banned_at FROM ad_blacklist
 UNION ALL SELECT userid, 'stream', ban_second FROM bans WHERE userid NOT IN (SELECT userid FROM ad_blacklist)"""
