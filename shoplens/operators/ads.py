@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import integer_or_null, single_key_objects_json
-from shoplens.functions.timecols import (MS_HOUR, MS_MINUTE, date_text, epoch_ms, floor_ms,
+from shoplens.functions.timecols import (MS_HOUR, MS_MINUTE, date_text, epoch_ms,
                                          truncate_ts, utc_day, utc_hh_mm)
 from shoplens.operators.areas import share_by_name
 from shoplens.operators.ranking import top_k_per_group

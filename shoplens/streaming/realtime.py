@@ -22,8 +22,6 @@ and the batch sequence are checkpointed by Structured Streaming.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -172,6 +170,9 @@ class AdClickJob:
             new_bans = self._crossings(fresh, b).persist(StorageLevel.MEMORY_AND_DISK)
             accepted = ads.apply_bans(clicks.drop("ban_second"), new_bans) \
                 .persist(StorageLevel.MEMORY_AND_DISK)
+            # Materialise once; the delta branches below then read the cache
+            # instead of each recomputing decode, bans and acceptance.
+            accepted.count()
             parts = {
                 "rejects": ads.rejected_records(parsed),
                 "offsets": parsed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset")),
