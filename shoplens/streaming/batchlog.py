@@ -45,7 +45,10 @@ class BatchLog:
     def _all(self) -> DataFrame | None:
         if not self._exists():
             return None
-        return self.spark.read.parquet(self.path)
+        # A declared schema spares reading every file footer to infer one.
+        full = T.StructType([*self.schema.fields, T.StructField(MARKER, T.BooleanType()),
+                             T.StructField("batch_id", T.LongType())])
+        return self.spark.read.schema(full).parquet(self.path)
 
     def before(self, batch_id: int) -> DataFrame:
         """Rows written by batches ``< batch_id``."""
@@ -59,3 +62,11 @@ class BatchLog:
         if batch_id is not None:
             df = df.where(F.col("batch_id") <= batch_id)
         return df.where(~F.col(MARKER)).select(*[f.name for f in self.schema.fields])
+
+    def only(self, batch_id: int) -> DataFrame:
+        """Rows written by batch ``batch_id`` alone."""
+        df = self._all()
+        if df is None:
+            return self.spark.createDataFrame([], self.schema)
+        return (df.where((F.col("batch_id") == batch_id) & ~F.col(MARKER))
+                .select(*[f.name for f in self.schema.fields]))

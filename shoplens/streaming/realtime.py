@@ -196,9 +196,7 @@ class AdClickJob:
             parsed.unpersist()
 
     def _refresh(self, b: int) -> None:
-        delta = self.spark.read.parquet(self.deltas.path).where(
-            (F.col("batch_id") == b) & ~F.col("_marker") & (F.col("kind") == "city")) \
-            .select(*TOTAL_KEYS, "click_count")
+        delta = self.deltas.only(b).where(F.col("kind") == "city").select(*TOTAL_KEYS, "click_count")
         if self.totals.absorbed() < b:
             merged = (self.totals.read().unionByName(delta).groupBy(*TOTAL_KEYS)
                       .agg(F.sum("click_count").cast("bigint").alias("click_count")))
