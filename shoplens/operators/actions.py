@@ -10,6 +10,18 @@ from shoplens.functions.columns import action_kind, id_list, known_id
 
 KIND_COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids", "search_keyword")
 
+# Column metadata set by the clean-table reader: ``action_seq`` is already
+# unique, and ``date`` holds only valid ``yyyy-MM-dd`` text.
+UNIQUE_MARK = "shoplens.unique"
+ISO_DATE_MARK = "shoplens.iso_date"
+
+
+def is_marked(df: DataFrame, column: str, mark: str) -> bool:
+    """True when ``column`` of ``df`` carries the metadata flag ``mark``."""
+    if column not in df.columns:
+        return False
+    return bool(df.schema[column].metadata.get(mark))
+
 
 def distinct_actions(raw: DataFrame, cols=None) -> DataFrame:
     """One row per ``action_seq``, optionally projected onto ``cols``.
@@ -20,6 +32,8 @@ def distinct_actions(raw: DataFrame, cols=None) -> DataFrame:
     aggregate with map-side partial de-duplication.  The shuffle key includes
     the near-unique ``action_seq``, so it cannot skew.
     """
+    if is_marked(raw, "action_seq", UNIQUE_MARK):
+        return raw if cols is None else raw.select(*dict.fromkeys(["action_seq", *cols]))
     if cols is None:
         return raw.dropDuplicates(["action_seq"])
     cols = list(dict.fromkeys(["action_seq", *cols]))

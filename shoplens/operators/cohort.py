@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.actions import distinct_actions
+from shoplens.operators.actions import ISO_DATE_MARK, distinct_actions, is_marked
 
 
 def _as_date(value):
@@ -38,15 +38,18 @@ def select_cohort(actions: DataFrame, users: DataFrame, start_date=None, end_dat
     """
     lo, hi = _as_date(start_date), _as_date(end_date)
     amin, amax = _as_age(start_age), _as_age(end_age)
+    iso = is_marked(actions, "date", ISO_DATE_MARK)
     if cols is not None:
         actions = actions.select(*dict.fromkeys(["action_seq", "date", "user_id", *cols]))
     if dedupe:
         actions = distinct_actions(actions, actions.columns)
-    load_day = F.col("date").try_cast("date")
+    # On a clean table every date is yyyy-MM-dd text, where text order is date
+    # order: comparing the text keeps the bound a partition filter.
+    load_day = F.col("date") if iso else F.col("date").try_cast("date")
     if lo is not None:
-        actions = actions.where(load_day >= F.lit(lo))
+        actions = actions.where(load_day >= F.lit(lo.isoformat() if iso else lo))
     if hi is not None:
-        actions = actions.where(load_day <= F.lit(hi))
+        actions = actions.where(load_day <= F.lit(hi.isoformat() if iso else hi))
     eligible = users.select("user_id", "age")
     if amin is not None:
         eligible = eligible.where(F.col("age") >= amin)

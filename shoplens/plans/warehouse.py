@@ -96,6 +96,26 @@ def write_partitioned(df: DataFrame, table_dir: str) -> None:
     df.write.mode("overwrite").partitionBy("date").parquet(table_dir)
 
 
+def clean_actions(raw: DataFrame) -> DataFrame:
+    """Distinct raw actions whose date and action time parse, raw columns kept."""
+    date_ok = F.try_to_date("date", "yyyy-MM-dd").isNotNull() & (F.length("date") == 10)
+    time_ok = parse_utc_seconds("action_time").isNotNull()
+    return raw.distinct().where(date_ok & time_ok)
+
+
+def write_clean_days(raw: DataFrame, table_dir: str, days=None) -> None:
+    """Write (or rewrite the given load days of) the clean action table.
+
+    The clean table keeps the raw columns, holds each action once and is
+    partitioned by load day, so reports read it without a de-duplication
+    shuffle and cohort date bounds prune partitions.  Days are replaced with
+    dynamic partition overwrite.
+    """
+    rows = raw if days is None else raw.where(F.col("date").isin([str(d) for d in days]))
+    (clean_actions(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(table_dir))
+
+
 DIMENSIONS = {"user_info": USER_INFO, "city_info": CITY_INFO, "product_info": PRODUCT_INFO}
 
 

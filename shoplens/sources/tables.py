@@ -66,3 +66,17 @@ def ad_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "report_conditions")
+
+
+def clean_actions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Read a clean action table written by ``plans.warehouse.write_clean_days``.
+
+    ``action_seq`` is marked unique and ``date`` marked as ISO text, which
+    lets the operators skip de-duplication and filter load days on the
+    partition column.
+    """
+    from shoplens.operators.actions import ISO_DATE_MARK, UNIQUE_MARK
+    df = spark.read.schema(RAW_TABLES["user_visit_action"]).parquet(table_dir)
+    return df.select(*[F.col(c).alias(c, metadata={UNIQUE_MARK: True}) if c == "action_seq"
+                       else F.col(c).alias(c, metadata={ISO_DATE_MARK: True}) if c == "date"
+                       else F.col(c) for c in df.columns]).select(*RAW_TABLES["user_visit_action"].fieldNames())

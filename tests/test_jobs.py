@@ -183,3 +183,19 @@ def test_learning_jobs(spark):
     seg = learning.user_segments(actions, users, k=4)
     assert seg.select("segment").distinct().count() <= 4
     assert seg.count() == actions.select("user_id").distinct().count()
+
+
+def test_clean_table_skips_dedupe_and_prunes_days(spark):
+    base = sf_dir("odd")
+    raw, users = tables.actions(spark, base), tables.users(spark, base)
+    out = tempfile.mkdtemp(prefix="clean-")
+    warehouse.write_clean_days(raw, out)
+    clean = tables.clean_actions(spark, out)
+    bounds = dict(start_date="2026-05-03", end_date="2026-05-20", start_age=20, end_age=50)
+    assert rows_of_spark(categories.top_categories(clean, users, **bounds)) == \
+        rows_of_spark(categories.top_categories(raw, users, **bounds))
+    assert rows_of_spark(sequences.page_conversion(clean, users, **bounds)) == \
+        rows_of_spark(sequences.page_conversion(raw, users, **bounds))
+    assert rows_of_spark(sequences.page_jumps(clean)) == rows_of_spark(sequences.page_jumps(raw))
+    plan = categories.top_categories(clean, users, **bounds)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "2026-05-03" in plan
