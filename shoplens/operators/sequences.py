@@ -211,6 +211,14 @@ def page_conversion(actions: DataFrame, users: DataFrame, flow=DEFAULT_FLOW, **b
     return conversion_of(session_steps(cohort, hot=hot_sessions(actions)), flow)
 
 
+def page_exit_rates(actions: DataFrame, **kw) -> DataFrame:
+    """Per page: views, session exits (last actions) and the exit rate text."""
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"), **kw)
+    per_page = steps.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if(F.col("next_page_id").isNull()).alias("exits"))
+    return per_page.select("page_id", "views", "exits", percent_text("exits", "views").alias("exit_rate"))
+
+
 # ---- DuckDB statements of the same results -------------------------------------------
 
 _DUCK_STEPS = """(SELECT action_seq, session_id, page_id,
@@ -260,3 +268,9 @@ JOIN (SELECT page_id, CAST(count(*) AS BIGINT) AS page_views FROM {duck_cohort(*
 
 
 PAGE_CONVERSION_SQL = duck_page_conversion()
+
+PAGE_EXIT_RATES_SQL = f"""SELECT page_id, CAST(count(*) AS BIGINT) AS views,
+  CAST(count(*) FILTER (WHERE next_page_id IS NULL) AS BIGINT) AS exits,
+  printf('%d.%02d%%', ((20000 * count(*) FILTER (WHERE next_page_id IS NULL) + count(*)) // (2 * count(*))) // 100,
+         ((20000 * count(*) FILTER (WHERE next_page_id IS NULL) + count(*)) // (2 * count(*))) % 100) AS exit_rate
+FROM {_DUCK_STEPS} s GROUP BY page_id"""

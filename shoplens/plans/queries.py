@@ -340,3 +340,13 @@ def ad_click_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.user_segments(tables.actions(spark, base_dir), tables.users(spark, base_dir))
+
+
+# ---- further page and category reports ------------------------------------------
+
+def page_exit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.page_exit_rates(tables.actions(spark, base_dir))
+
+
+def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.category_funnel(tables.actions(spark, base_dir))

@@ -54,6 +54,8 @@ CASES = {
     "late_loaded_actions": activity.LATE_LOADED_ACTIONS_SQL,
     "search_keyword_counts": activity.SEARCH_KEYWORD_COUNTS_SQL,
     "visit_action_quality_report": activity.VISIT_ACTION_QUALITY_REPORT_SQL,
+    "page_exit_rates": sequences.PAGE_EXIT_RATES_SQL,
+    "category_funnel": categories.CATEGORY_FUNNEL_SQL,
 }
 
 
