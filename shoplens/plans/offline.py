@@ -2,8 +2,10 @@
 
 ``run_offline_reports`` evaluates every report condition in one pass over the
 action log and writes the category, session and page-conversion result
-tables partitioned by ``task_id``.  Partitions are replaced dynamically, so
-rerunning a task replaces that task's rows and leaves other tasks alone.
+tables.  Each run writes a new version of each table holding this run's rows
+for its valid tasks plus the earlier rows of every other task, so rerunning a
+task replaces exactly that task's rows (also when its new result is empty)
+and leaves other tasks alone.
 
 ``replace_table`` writes a complete new version of a table and then moves a
 small pointer to it, so readers see the old or the new result, never a mix.
@@ -35,16 +37,22 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it into place."""
+    """Write a small text file by writing a sibling and renaming it into place.
+
+    The rename replaces the old file in one step (``FileContext`` rename with
+    overwrite), so a reader sees the old or the new pointer, never none.
+    """
     fs, target = _hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -84,10 +92,22 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(table_dir, current))
 
 
-def write_task_partitions(df: DataFrame, table_dir: str) -> None:
-    """Replace the ``task_id`` partitions present in ``df``; keep all others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("task_id").parquet(table_dir))
+def has_current(spark: SparkSession, table_dir: str) -> bool:
+    return read_text(spark, os.path.join(table_dir, "_CURRENT")) is not None
+
+
+def replace_tasks(rows: DataFrame, task_ids: DataFrame, table_dir: str) -> DataFrame:
+    """New table version: earlier rows of other tasks plus ``rows``.
+
+    Result tables are small (top-k rows per task), so carrying the other
+    tasks' rows into each version is cheap.  Returns the live table.
+    """
+    spark = rows.sparkSession
+    if has_current(spark, table_dir):
+        kept = read_current(spark, table_dir).join(task_ids, "task_id", "left_anti")
+        rows = kept.select(*rows.columns).unionByName(rows)
+    replace_table(rows, table_dir)
+    return read_current(spark, table_dir)
 
 
 def run_offline_reports(actions: DataFrame, users: DataFrame, conditions: DataFrame,
@@ -100,12 +120,12 @@ def run_offline_reports(actions: DataFrame, users: DataFrame, conditions: DataFr
     spark = actions.sparkSession
     tasks = parse_conditions(conditions).cache()
     reports = all_task_reports(actions, users, tasks)
-    for key, name in RESULT_TABLES.items():
-        write_task_partitions(reports[key], os.path.join(out_dir, name))
+    valid_ids = tasks.where(F.col("valid")).select("task_id")
     counts = {"cohort": reports["cohort"].groupBy("task_id").agg(F.count(F.lit(1)).alias("cohort_rows"))}
     for key, name in RESULT_TABLES.items():
-        written = spark.read.parquet(os.path.join(out_dir, name))
-        counts[key] = written.groupBy("task_id").agg(F.count(F.lit(1)).alias(f"{key}_rows"))
+        live = replace_tasks(reports[key], valid_ids, os.path.join(out_dir, name))
+        counts[key] = (live.join(valid_ids, "task_id", "left_semi")
+                       .groupBy("task_id").agg(F.count(F.lit(1)).alias(f"{key}_rows")))
     summary = tasks.select("task_id", "valid")
     for key in ("cohort", "categories", "sessions", "conversion"):
         summary = summary.join(counts[key], "task_id", "left")

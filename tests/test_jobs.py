@@ -63,8 +63,18 @@ def test_offline_job_rerun_replaces(spark):
     first = rows_of_spark(offline.run_offline_reports(*args))
     second = rows_of_spark(offline.run_offline_reports(*args))
     assert first == second
-    written = spark.read.parquet(f"{out}/category_top10")
+    written = offline.read_current(spark, f"{out}/category_top10")
     assert written.count() == sum(r[3] or 0 for r in second)
+    # a rerun of one task whose result is now empty clears that task only
+    conds = tables.report_conditions(spark, BASE)
+    task = [r.task_id for r in conditions.parse_conditions(conds).where("valid").collect()][0]
+    # made-up condition: a date range with no actions
+    emptied = conds.where(F.col("task_id") == task).withColumn(
+        "condition_json", F.lit('{"startDate": "1999-01-01", "endDate": "1999-01-02"}'))
+    offline.run_offline_reports(args[0], args[1], emptied, out)
+    after = offline.read_current(spark, f"{out}/category_top10")
+    assert after.where(F.col("task_id") == task).count() == 0
+    assert after.count() == written.count() - written.where(F.col("task_id") == task).count()
 
 
 def test_typed_load_round_trip(spark):
