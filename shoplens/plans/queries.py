@@ -20,41 +20,50 @@ from shoplens.sources import conditions, tables
 # ---- action log -----------------------------------------------------------------
 
 def action_kind_classify(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct action with its kind: click, order, pay, search or none."""
     return act.classify_actions(tables.actions(spark, base_dir))
 
 
 def category_action_explode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per category an action touches, with the kind of touch."""
     return act.category_action_explode(tables.actions(spark, base_dir))
 
 
 def user_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The actions of the open cohort: every action of a user with a profile row."""
     return cohort.user_cohort(tables.actions(spark, base_dir), tables.users(spark, base_dir))
 
 
 # ---- category reports -----------------------------------------------------------
 
 def category_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click, order and payment counts of every category over all actions."""
     return categories.category_action_counts(tables.actions(spark, base_dir))
 
 
 def top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten categories with most clicks, then orders, then payments."""
     return categories.top_categories(tables.actions(spark, base_dir), tables.users(spark, base_dir))
 
 
 def top_sessions_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each top-ten category, the ten sessions that clicked it most."""
     return categories.top_sessions_per_category(tables.actions(spark, base_dir),
                                                 tables.users(spark, base_dir))
 
 
 def category_session_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per category and session."""
     return categories.category_session_clicks(tables.actions(spark, base_dir))
 
 
 def daily_top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top ten categories of each load day."""
     return categories.daily_top_categories(tables.actions(spark, base_dir))
 
 
 def area_top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most clicked categories in each area."""
     return categories.area_top_categories(tables.actions(spark, base_dir),
                                           tables.cities(spark, base_dir))
 
@@ -62,24 +71,29 @@ def area_top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- area and product reports ---------------------------------------------------
 
 def city_click_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product clicks with their city name and area."""
     return areas.city_click_enrich(tables.actions(spark, base_dir), tables.cities(spark, base_dir))
 
 
 def area_product_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product clicks per area and product."""
     return areas.area_product_clicks(tables.actions(spark, base_dir), tables.cities(spark, base_dir))
 
 
 def area_product_city_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area and product with its top-two city share text."""
     return areas.area_product_city_share(tables.actions(spark, base_dir),
                                          tables.cities(spark, base_dir))
 
 
 def area_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each area's three most clicked products with their city share."""
     return areas.area_top_products(tables.actions(spark, base_dir), tables.cities(spark, base_dir),
                                    tables.products(spark, base_dir))
 
 
 def product_click_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most clicked products with name and seller label."""
     return areas.product_click_ranking(tables.actions(spark, base_dir),
                                        tables.products(spark, base_dir))
 
@@ -87,26 +101,32 @@ def product_click_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- session order and page flows ----------------------------------------------
 
 def session_next_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every action's step in its session and the page and action after it."""
     return sequences.session_next_page(tables.actions(spark, base_dir))
 
 
 def page_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every page-to-next-page transition within sessions."""
     return sequences.page_jumps(tables.actions(spark, base_dir))
 
 
 def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions per page, of any kind."""
     return sequences.page_views(tables.actions(spark, base_dir))
 
 
 def session_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each session's full ordered page path."""
     return sequences.session_page_paths(tables.actions(spark, base_dir))
 
 
 def frequent_page_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-page paths followed in at least ten sessions."""
     return sequences.frequent_page_trigrams(tables.actions(spark, base_dir))
 
 
 def page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-hop conversion of each step of the default page flow 1..7."""
     return sequences.page_conversion(tables.actions(spark, base_dir), tables.users(spark, base_dir))
 
 
@@ -125,79 +145,98 @@ def _city_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ads_log_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ad clicks, one per valid delivered record."""
     return _clicks(spark, base_dir)
 
 
 def ad_stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed ad records with the reason they were rejected."""
     return ads.reject_records(tables.ads_log(spark, base_dir))
 
 
 def blacklist_stream_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded clicks of users not on the seed ban list."""
     return ads.drop_listed_users(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
 
 
 def ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users the click stream bans at 100 clicks on one ad in one day."""
     return ads.detect_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
 
 
 def blacklist_state_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ban set: seed users and users the stream bans."""
     seed = tables.ad_blacklist(spark, base_dir)
     return ads.blacklist_state(seed, ads.detect_bans(_clicks(spark, base_dir), seed))
 
 
 def accepted_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks that pass the seed list and the stream's own bans."""
     return _accepted(spark, base_dir)
 
 
 def daily_city_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per day, area, city and ad."""
     return _city_totals(spark, base_dir)
 
 
 def user_day_ad_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per user, day and ad (the ban counters)."""
     return ads.user_day_ad_click_counts(_accepted(spark, base_dir))
 
 
 def daily_area_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per day, area and ad, summed over cities."""
     return ads.daily_area_ad_clicks(_city_totals(spark, base_dir))
 
 
 def daily_area_top_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three most clicked ads per day and area."""
     return ads.daily_area_top_ads(_city_totals(spark, base_dir))
 
 
 def daily_area_top_ads_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top three ads per day and area as ordered JSON text."""
     return ads.top_ads_json(ads.daily_area_top_ads(_city_totals(spark, base_dir)))
 
 
 def ad_city_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day, area and ad with its top-two city share text."""
     return ads.ad_city_share(_city_totals(spark, base_dir))
 
 
 def hourly_ad_clicks_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per event hour, area and ad."""
     return ads.hourly_ad_clicks_by_area(_accepted(spark, base_dir))
 
 
 def ad_minute_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per ad and event minute."""
     return ads.ad_minute_clicks(_accepted(spark, base_dir))
 
 
 def last_hour_ad_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per ad and minute in the hour before the newest pane's end."""
     return ads.last_hour_ad_trend(_accepted(spark, base_dir))
 
 
 def ad_minute_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ad's last-hour minute counts as one ordered series."""
     return ads.minute_series(ads.last_hour_ad_trend(_accepted(spark, base_dir)))
 
 
 def ad_trend_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ad's last-hour trend as ordered JSON text keyed by HH:mm."""
     return ads.trend_json(ads.minute_series(ads.last_hour_ad_trend(_accepted(spark, base_dir))))
 
 
 def ad_trend_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per ad in 20-second panes."""
     return ads.ad_trend_panes(_accepted(spark, base_dir))
 
 
 def sliding_hour_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted clicks per ad in every 60-minute window sliding by 20 seconds."""
     return ads.sliding_window_clicks(ads.ad_trend_panes(_accepted(spark, base_dir)))
 
 
@@ -207,34 +246,41 @@ def daily_city_ad_clicks_watermarked(spark: SparkSession, base_dir: str) -> Data
 
 
 def cross_day_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid clicks per event day and arrival day."""
     return ads.cross_day_clicks(_clicks(spark, base_dir))
 
 
 # ---- sessions, users and data quality -------------------------------------------
 
 def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per session: user, time span and counts by kind."""
     return activity.session_summary(tables.actions(spark, base_dir))
 
 
 def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and load day: actions, sessions and counts by kind."""
     return activity.user_daily_activity(tables.actions(spark, base_dir))
 
 
 def late_loaded_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions loaded under a day other than the day they happened."""
     return activity.late_loaded_actions(tables.actions(spark, base_dir))
 
 
 def search_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches and sessions per load day and normalised keyword."""
     return activity.search_keyword_counts(tables.actions(spark, base_dir))
 
 
 def visit_action_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offending-row counts for each data-quality check."""
     return activity.visit_action_quality_report(
         tables.actions(spark, base_dir), tables.users(spark, base_dir),
         tables.cities(spark, base_dir), tables.products(spark, base_dir))
 
 
 def banned_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shopping activity of every banned user."""
     return activity.banned_user_activity(blacklist_state_table(spark, base_dir),
                                          tables.actions(spark, base_dir))
 
@@ -242,6 +288,7 @@ def banned_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- parameterised offline reports -----------------------------------------------
 
 def report_condition_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each report condition parsed into typed bounds and a page flow, or marked invalid."""
     return conditions.parse_conditions(tables.report_conditions(spark, base_dir))
 
 
@@ -251,14 +298,17 @@ def _task_reports(spark: SparkSession, base_dir: str) -> dict:
 
 
 def top_categories_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid report task's top ten categories, with its task id."""
     return _task_reports(spark, base_dir)["categories"]
 
 
 def top_sessions_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid report task's top sessions per top category, with its task id."""
     return _task_reports(spark, base_dir)["sessions"]
 
 
 def page_conversion_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid report task's flow-step conversion, with its task id."""
     return _task_reports(spark, base_dir)["conversion"]
 
 
@@ -291,62 +341,76 @@ def dimension_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- approximate statistics ------------------------------------------------------
 
 def approx_daily_ad_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct users per day and ad (HLL sketches)."""
     return sketches.approx_daily_ad_unique_users(_accepted(spark, base_dir))
 
 
 def approx_category_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct users per clicked category (HLL sketches)."""
     return sketches.approx_category_unique_users(tables.actions(spark, base_dir))
 
 
 def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, session count and approximate p50/p90/p99 session length."""
     return sketches.approx_session_length_quantiles(tables.actions(spark, base_dir))
 
 
 def approx_area_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products with at least 1% of their area's product clicks."""
     return sketches.area_heavy_products(city_click_enrich(spark, base_dir))
 
 
 def approx_ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ban candidates from count-min counters: never misses a ban."""
     return sketches.count_min_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
 
 
 # ---- page graph -------------------------------------------------------------------
 
 def page_jump_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted PageRank of pages over observed jumps."""
     return graph.pagerank(page_jumps(spark, base_dir))
 
 
 def page_reachability_hops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest jumps from page 1 to every reachable page."""
     return graph.reachability_hops(page_jumps(spark, base_dir), start=1)
 
 
 # ---- learned analyses -------------------------------------------------------------
 
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten unseen products per user from implicit-feedback ALS."""
     return learning.recommend_products(tables.actions(spark, base_dir), tables.products(spark, base_dir))
 
 
 def session_purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase chance of sessions of the newest day, from a model of earlier ones."""
     return learning.purchase_propensity(tables.actions(spark, base_dir), tables.users(spark, base_dir))
 
 
 def ad_click_bot_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Robust anomaly score of each user-day's ad-click behaviour."""
     return learning.bot_scores(_clicks(spark, base_dir), blacklist_state_table(spark, base_dir))
 
 
 def ad_click_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-hour accepted clicks per ad from lagged hourly counts."""
     return learning.click_forecast(_accepted(spark, base_dir))
 
 
 def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """K-means segments of users by category and page mix."""
     return learning.user_segments(tables.actions(spark, base_dir), tables.users(spark, base_dir))
 
 
 # ---- further page and category reports ------------------------------------------
 
 def page_exit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: views, session exits and the exit rate."""
     return sequences.page_exit_rates(tables.actions(spark, base_dir))
 
 
 def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: clicks, orders, payments and their step rates."""
     return categories.category_funnel(tables.actions(spark, base_dir))
