@@ -327,12 +327,14 @@ def area_top_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visit_action_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the typed, de-duplicated action table (by day) and read it back."""
     root = work_dir(spark, "warehouse", fresh=True)
     return warehouse.load_actions(tables.actions(spark, base_dir), f"{root}/user_visit_action",
                                   f"{root}/user_visit_action_quarantine")
 
 
 def dimension_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the managed dimension tables; rows written per table."""
     sources = {name: tables.read_table(spark, base_dir, name)
                for name in ("user_info", "city_info", "product_info")}
     return warehouse.refresh_dimensions(sources, work_dir(spark, "warehouse", fresh=True))
