@@ -23,6 +23,8 @@ from shoplens.operators.ranking import top_k_per_group
 from shoplens.session import checkpoint_root
 
 BAN_THRESHOLD = 100
+# Largest epoch-millisecond magnitude a Spark timestamp (microseconds in 64 bits) holds.
+MAX_EVENT_MS = (2 ** 63 - 1) // 1000
 PANE_MS = 20_000
 TREND_MS = 60 * MS_MINUTE
 
@@ -54,10 +56,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     typed = split.select(
         *base, F.size("_f").alias("_n"), F.get("_f", 1).alias("_area"), F.get("_f", 2).alias("_city"),
         *[integer_or_null(F.get("_f", i)).alias(name) for i, name in ((0, "_ms"), (3, "_uid"), (4, "_ad"))])
+    # Epoch milliseconds beyond what a timestamp can hold (about +-292,000
+    # years) cannot be a click time; they are rejected as bad numbers rather
+    # than failing the conversion.
+    ms_ok = F.col("_ms").between(-MAX_EVENT_MS, MAX_EVENT_MS)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.col("value") == "", F.lit("empty"))
               .when(F.col("_n") != 5, F.lit("field_count"))
-              .when(F.col("_ms").isNull() | F.col("_uid").isNull() | F.col("_ad").isNull(),
+              .when(F.col("_ms").isNull() | F.col("_uid").isNull() | F.col("_ad").isNull() | ~ms_ok,
                     F.lit("bad_number")))
     classified = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -316,7 +322,8 @@ split AS (SELECT *, string_split(value, ',') AS f FROM records),
 typed AS (SELECT *, {num.format(i=1)} AS ms, {num.format(i=4)} AS uid, {num.format(i=5)} AS ad FROM split),
 parsed AS (SELECT *, CASE WHEN value IS NULL THEN 'null_value' WHEN value = '' THEN 'empty'
                           WHEN len(f) <> 5 THEN 'field_count'
-                          WHEN ms IS NULL OR uid IS NULL OR ad IS NULL THEN 'bad_number' END AS reason
+                          WHEN ms IS NULL OR uid IS NULL OR ad IS NULL
+                               OR ms NOT BETWEEN -{MAX_EVENT_MS} AND {MAX_EVENT_MS} THEN 'bad_number' END AS reason
            FROM typed),
 clicks AS (SELECT kafka_partition, kafka_offset, arrival_ts, epoch_ms(ms) AS event_ts,
                   CAST(epoch_ms(ms) AS DATE) AS day, f[2] AS area, f[3] AS city, uid AS userid,
