@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.timecols import utc_day
 from shoplens.operators import ads
 from shoplens.plans.sinks import VersionedTable
 from shoplens.streaming.realtime import CITY_SCHEMA, TOTAL_KEYS
@@ -29,13 +30,22 @@ TOP_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType())])
 
 
-def decoded_click_stream(records: DataFrame, seed: DataFrame,
-                         redelivery_window: str = "10 minutes") -> DataFrame:
-    """Decode a record stream and drop clicks of users on the fixed ban list."""
-    unique = (records.withWatermark("arrival_ts", redelivery_window)
-              .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
-    clicks = ads.decoded_clicks(ads.parse_records(unique))
-    return clicks.join(seed.select("userid").distinct(), "userid", "left_anti")
+def decoded_click_stream(records: DataFrame, seed: DataFrame, redelivery_window: str = "10 minutes",
+                         lateness: str | None = None) -> DataFrame:
+    """Decode a record stream and drop clicks of users on the fixed ban list.
+
+    Redelivered copies are dropped within a watermark: on arrival time by
+    default, or on event time with the allowed ``lateness`` when the totals
+    downstream release closed days (a stream carries one watermark).
+    """
+    ids = ["kafka_partition", "kafka_offset"]
+    if lateness is None:
+        unique = records.withWatermark("arrival_ts", redelivery_window).dropDuplicatesWithinWatermark(ids)
+        clicks = ads.decoded_clicks(ads.parse_records(unique))
+    else:
+        clicks = (ads.decoded_clicks(ads.parse_records(records))
+                  .withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(ids))
+    return clicks.join(seed.select("userid"), "userid", "left_anti")
 
 
 def city_totals_stream(clicks: DataFrame) -> DataFrame:
@@ -43,16 +53,16 @@ def city_totals_stream(clicks: DataFrame) -> DataFrame:
     return ads.daily_city_ad_clicks(clicks)
 
 
-def watermarked_totals_stream(clicks: DataFrame, lateness: str) -> DataFrame:
-    """Daily per-city totals that drop clicks later than ``lateness``.
+def watermarked_totals_stream(clicks: DataFrame) -> DataFrame:
+    """Daily per-city totals over a click stream watermarked on event time.
 
-    Grouping on the one-day event-time window (not a derived date column)
-    lets Spark evict a day's state once the watermark passes its end.
+    Clicks behind the watermark are dropped, and grouping on the one-day
+    event-time window (not a derived date column) lets Spark release a day's
+    state once the watermark passes its end.
     """
-    late_ok = clicks.withWatermark("event_ts", lateness)
-    counts = late_ok.groupBy(F.window("event_ts", "1 day").alias("w"), "area", "city", "adid") \
+    counts = clicks.groupBy(F.window("event_ts", "1 day").alias("w"), "area", "city", "adid") \
         .agg(F.count(F.lit(1)).alias("click_count"))
-    return counts.select(F.to_date(F.col("w.start")).alias("day"), "area", "city", "adid", "click_count")
+    return counts.select(utc_day(F.col("w.start")).alias("day"), "area", "city", "adid", "click_count")
 
 
 class KeyedTotalsSink:
@@ -89,9 +99,10 @@ def start_totals(totals: DataFrame, sink: KeyedTotalsSink, checkpoint_dir: str,
 def run_totals(spark: SparkSession, records: DataFrame, seed: DataFrame, root: str,
                with_top_ads: bool = False, lateness: str | None = None) -> KeyedTotalsSink:
     """Run the totals stream over all available records and wait for it."""
-    clicks = decoded_click_stream(records, seed)
-    totals = watermarked_totals_stream(clicks, lateness) if lateness else city_totals_stream(clicks)
+    clicks = decoded_click_stream(records, seed, lateness=lateness)
+    totals = watermarked_totals_stream(clicks) if lateness else city_totals_stream(clicks)
     sink = KeyedTotalsSink(spark, os.path.join(root, "out"), with_top_ads)
     query = start_totals(totals, sink, os.path.join(root, "checkpoint"), available_now=True)
     query.awaitTermination()
+    sink.progress = query.recentProgress
     return sink

@@ -92,3 +92,25 @@ def test_watermark_longer_than_delays_keeps_everything(spark):
     # with no lateness allowed, a click older than the newest earlier event drops
     strict = ads.watermarked_city_totals(accepted, 0)
     assert strict.agg(F.sum("click_count")).first()[0] <= accepted.count()
+
+
+def test_watermarked_stream_releases_closed_days(spark):
+    import datetime as dt
+    from shoplens.schemas import ADS_LOG
+    root = tempfile.mkdtemp(prefix="wm-")
+    seed = spark.createDataFrame([], AD_BLACKLIST)
+    records = ad_records(spark, with_copies=False)
+    # a made-up click three days later moves event time past the first day
+    later = spark.createDataFrame(
+        [(0, 100, dt.datetime(2019, 3, 23, 12, 0, tzinfo=dt.timezone.utc),
+          f"{1553076000000 + 3 * 86400000},North,A,7,1")], ADS_LOG)
+    stage(spark, os.path.join(root, "in"), records, batches=None)
+    later.coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    sink = run_totals(spark, replay_records(spark, os.path.join(root, "in")), seed, root,
+                      lateness="10 minutes")
+    got = rows_of_spark(sink.totals.read())
+    allowed = ads.decode_clicks(records.unionByName(later))
+    assert got == rows_of_spark(ads.daily_city_ad_clicks(allowed))
+    removed = sum(op.get("numRowsRemoved", 0) for p in sink.progress for op in p.get("stateOperators", [])
+                  if p is not None)
+    assert removed > 0
