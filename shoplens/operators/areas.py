@@ -82,13 +82,23 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
 
 
 def product_click_ranking(actions: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` products by clicks overall, then the names of those that have one."""
+    """Top ``k`` products by clicks overall, then the names of those that have one.
+
+    The ranking (at most ``k`` rows) is computed first and its ids are pushed
+    into the product scan as an ``IN`` filter, so a large product dimension
+    is read only where those ids can be (Parquet row-group statistics),
+    instead of scanned whole for ``k`` names.
+    """
     counts = (distinct_actions(actions, ["click_product_id"]).where(known_id("click_product_id"))
               .groupBy(F.col("click_product_id").alias("product_id"))
               .agg(F.count(F.lit(1)).alias("click_count")))
-    ranked = top_k(counts, [F.desc("click_count"), F.asc("product_id")], k)
-    return (products.select("product_id", "product_name", "extend_info")
-            .join(bounded_broadcast(ranked), "product_id")
+    ranked = top_k(counts, [F.desc("click_count"), F.asc("product_id")], k).collect()
+    spark = actions.sparkSession
+    top = spark.createDataFrame(ranked, "product_id bigint, click_count bigint, rank int") if ranked \
+        else spark.createDataFrame([], "product_id bigint, click_count bigint, rank int")
+    ids = [r["product_id"] for r in ranked]
+    named = products.select("product_id", "product_name", "extend_info").where(F.col("product_id").isin(ids))
+    return (named.join(F.broadcast(top), "product_id")
             .select("rank", "product_id", "product_name", "extend_info", "click_count"))
 
 
