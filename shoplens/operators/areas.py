@@ -62,22 +62,28 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
 
     Clicks are counted once per (area, product, city name); product totals,
     the ranking and the share strings all derive from those small counts, so
-    the action log is scanned and de-duplicated once.  Ranking happens before
-    the product lookup, so a ranked product with no dimension row drops out
-    and is not replaced.  The ranked side is bounded by k rows per area, so it
-    is broadcast into the product join.
+    the action log is scanned and de-duplicated once.  The ranked rows (at
+    most ``k`` per area of the city dimension) are then collected and their
+    product ids pushed into the product scan as an ``IN`` filter.  Ranking
+    happens before the product lookup, so a ranked product with no dimension
+    row drops out and is not replaced.
     """
     enriched = city_click_enrich(actions, cities).withColumnRenamed("click_product_id", "product_id")
     per_name = enriched.groupBy("area", "product_id", "city_name").agg(F.count(F.lit(1)).alias("n"))
     counts = per_name.groupBy("area", "product_id").agg(F.sum("n").cast("bigint").alias("click_count"))
-    ranked = top_k_per_group(counts, ["area"], [F.desc("click_count"), F.asc("product_id")], k)
-    named = products.select("product_id", "product_name").join(
-        bounded_broadcast(ranked.select("area", "product_id", "click_count")), "product_id")
-    top_names = per_name.join(bounded_broadcast(named.select("area", "product_id")),
+    ranked = top_k_per_group(counts, ["area"], [F.desc("click_count"), F.asc("product_id")], k) \
+        .select("area", "product_id", "click_count")
+    top_names = per_name.join(bounded_broadcast(ranked.select("area", "product_id")),
                               ["area", "product_id"], "left_semi")
     shares = share_by_name(top_names, ["area", "product_id"], "city_name", count_col="n") \
         .drop("click_count")
-    return (named.join(shares, ["area", "product_id"])
+    rows = ranked.join(shares, ["area", "product_id"]).collect()
+    spark = actions.sparkSession
+    schema = "area string, product_id bigint, click_count bigint, city_share string"
+    top = spark.createDataFrame(rows, schema) if rows else spark.createDataFrame([], schema)
+    ids = sorted({r["product_id"] for r in rows})
+    named = products.select("product_id", "product_name").where(F.col("product_id").isin(ids))
+    return (named.join(F.broadcast(top), "product_id")
             .select("area", "product_id", "product_name", "click_count", "city_share"))
 
 
