@@ -10,10 +10,10 @@ row count and first two rows to stitch positions and successors across
 bucket edges.  Ordinary sessions form one bucket and need no stitching.
 
 Exact copies of a row are adjacent in the window order, so they are dropped
-in the same pass (``lag``) without a separate de-duplication shuffle.  Only
-one shuffle of the action rows happens: on ``(session_id, bucket)``.  The
-per-bucket table is joined back on the same keys, so the large side keeps
-its partitioning and sort order.
+in the same pass (``lag``) without a separate de-duplication shuffle.  The
+action rows are shuffled once, on ``(session_id, bucket)``; the per-bucket
+table is built from the hot sessions' rows alone and joined back on the
+same keys, so the large side keeps its partitioning and sort order.
 """
 
 from __future__ import annotations
