@@ -209,3 +209,14 @@ def test_clean_table_skips_dedupe_and_prunes_days(spark):
     assert rows_of_spark(sequences.page_jumps(clean)) == rows_of_spark(sequences.page_jumps(raw))
     plan = categories.top_categories(clean, users, **bounds)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "2026-05-03" in plan
+
+
+def test_recommendations_with_wide_ids(spark):
+    actions = tables.actions(spark, BASE).withColumn("user_id", F.col("user_id") + 2 ** 40)
+    recs = learning.recommend_products(actions, tables.products(spark, BASE)).cache()
+    users = {r.user_id for r in actions.select("user_id").distinct().collect()}
+    got_users = {r.user_id for r in recs.select("user_id").distinct().collect()}
+    assert got_users and got_users <= users
+    seen = learning.user_product_affinity(actions).select("user_id", "product_id")
+    assert recs.join(seen, ["user_id", "product_id"]).count() == 0
+    assert recs.groupBy("user_id").count().where("count > 10").count() == 0
