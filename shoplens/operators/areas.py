@@ -83,7 +83,7 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
     top = spark.createDataFrame(rows, schema) if rows else spark.createDataFrame([], schema)
     ids = sorted({r["product_id"] for r in rows})
     named = products.select("product_id", "product_name").where(F.col("product_id").isin(ids))
-    return (named.join(F.broadcast(top), "product_id")
+    return (named.join(bounded_broadcast(top), "product_id")
             .select("area", "product_id", "product_name", "click_count", "city_share"))
 
 
@@ -104,7 +104,7 @@ def product_click_ranking(actions: DataFrame, products: DataFrame, k: int = 10)
         else spark.createDataFrame([], "product_id bigint, click_count bigint, rank int")
     ids = [r["product_id"] for r in ranked]
     named = products.select("product_id", "product_name", "extend_info").where(F.col("product_id").isin(ids))
-    return (named.join(F.broadcast(top), "product_id")
+    return (named.join(bounded_broadcast(top), "product_id")
             .select("rank", "product_id", "product_name", "extend_info", "click_count"))
 
 

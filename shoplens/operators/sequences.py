@@ -219,6 +219,15 @@ def page_exit_rates(actions: DataFrame, **kw) -> DataFrame:
     return per_page.select("page_id", "views", "exits", percent_text("exits", "views").alias("exit_rate"))
 
 
+def daily_page_exit_rates(actions: DataFrame, **kw) -> DataFrame:
+    """Per load day and page: views, session exits and the exit rate text."""
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time", "date"), **kw)
+    per_page = steps.groupBy(F.col("date").try_cast("date").alias("date"), "page_id").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if(F.col("next_page_id").isNull()).alias("exits"))
+    return per_page.select("date", "page_id", "views", "exits",
+                           percent_text("exits", "views").alias("exit_rate"))
+
+
 # ---- DuckDB statements of the same results -------------------------------------------
 
 _DUCK_STEPS = """(SELECT action_seq, session_id, page_id,
@@ -274,3 +283,11 @@ PAGE_EXIT_RATES_SQL = f"""SELECT page_id, CAST(count(*) AS BIGINT) AS views,
   printf('%d.%02d%%', ((20000 * count(*) FILTER (WHERE next_page_id IS NULL) + count(*)) // (2 * count(*))) // 100,
          ((20000 * count(*) FILTER (WHERE next_page_id IS NULL) + count(*)) // (2 * count(*))) % 100) AS exit_rate
 FROM {_DUCK_STEPS} s GROUP BY page_id"""
+
+DAILY_PAGE_EXIT_RATES_SQL = """SELECT TRY_CAST(date AS DATE) AS date, page_id, CAST(count(*) AS BIGINT) AS views,
+  CAST(count(*) FILTER (WHERE next_page_id IS NULL) AS BIGINT) AS exits,
+  printf('%d.%02d%%', ((20000 * count(*) FILTER (WHERE next_page_id IS NULL) + count(*)) // (2 * count(*))) // 100,
+         ((20000 * count(*) FILTER (WHERE next_page_id IS NULL) + count(*)) // (2 * count(*))) % 100) AS exit_rate
+FROM (SELECT date, page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, action_seq) AS next_page_id
+      FROM (SELECT DISTINCT action_seq, session_id, page_id, action_time, date FROM user_visit_action) a) s
+GROUP BY 1, 2"""

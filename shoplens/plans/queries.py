@@ -413,6 +413,11 @@ def page_exit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.page_exit_rates(tables.actions(spark, base_dir))
 
 
+def daily_page_exit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load day and page: views, session exits and the exit rate."""
+    return sequences.daily_page_exit_rates(tables.actions(spark, base_dir))
+
+
 def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category: clicks, orders, payments and their step rates."""
     return categories.category_funnel(tables.actions(spark, base_dir))

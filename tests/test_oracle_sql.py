@@ -56,6 +56,7 @@ CASES = {
     "visit_action_quality_report": activity.VISIT_ACTION_QUALITY_REPORT_SQL,
     "page_exit_rates": sequences.PAGE_EXIT_RATES_SQL,
     "category_funnel": categories.CATEGORY_FUNNEL_SQL,
+    "daily_page_exit_rates": sequences.DAILY_PAGE_EXIT_RATES_SQL,
 }
 
 
