@@ -64,8 +64,8 @@ def test_crash_and_restart(spark):
     seconds = stage(spark, os.path.join(root, "in"), records, batches=2)
     try:
         run_job(spark, root, seed, fail_in_batch=1)
-    except Exception:
-        pass
+    except Exception as crash:
+        assert "injected failure" in str(crash)
     run_job(spark, root, seed)
     rest = records.where(F.unix_seconds("arrival_ts") > seconds[1])
     stage(spark, os.path.join(root, "in"), rest, batches=None)
