@@ -22,7 +22,8 @@ def main(argv=None):
     reports = available()
     parser = argparse.ArgumentParser(prog="python -m shoplens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("report", choices=sorted(reports))
+    parser.add_argument("report", choices=sorted(reports), metavar="report",
+                        help="one of: " + ", ".join(sorted(reports)))
     parser.add_argument("tables", help="folder holding <table>.parquet files")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
