@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bestfit_packing, grammar_store, secret_scan, token_counts, virtual_slots
+from shoplens.llm import (bestfit_packing, grammar_store, kneser_ney, rule_forest, secret_scan, token_counts,
+                          virtual_slots)
 from shoplens.session import work_dir
 from shoplens.sources.tables import table_path
 
@@ -58,3 +59,21 @@ def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "token_store", fresh=True)
     grammar_store.write_store(table(spark, base_dir, "documents"), path, tokenizer("byte_bpe_50k.json"))
     return grammar_store.read_store(spark, path, ids=False)
+
+
+def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule statistics of every document, the fixed limits on them, and the forest's verdict."""
+    judged = rule_forest.judge(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & ~F.col("odd")).alias("kept"), "anomaly")
+
+
+def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the documents labelled as good and harmless."""
+    return table(spark, base_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document, the limit of its language, and whether it is kept."""
+    return kneser_ney.judge(table(spark, base_dir, "documents"), trusted_documents(spark, base_dir)).drop("text_hash")
