@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bestfit_packing, grammar_store, kneser_ney, rule_forest, secret_scan, token_counts,
-                          virtual_slots)
+from shoplens.llm import (bestfit_packing, grammar_store, kneser_ney, positional_index, rule_forest, secret_scan,
+                          token_counts, virtual_slots)
 from shoplens.session import work_dir
 from shoplens.sources.tables import table_path
 
@@ -77,3 +77,11 @@ def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document, the limit of its language, and whether it is kept."""
     return kneser_ney.judge(table(spark, base_dir, "documents"), trusted_documents(spark, base_dir)).drop("text_hash")
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and a digest of those items."""
+    found = positional_index.find_benchmarks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
