@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (bestfit_packing, grammar_store, kneser_ney, positional_index, rule_forest, secret_scan,
-                          token_counts, virtual_slots)
+                          token_counts, virtual_slots, weighted_minhash)
 from shoplens.session import work_dir
 from shoplens.sources.tables import table_path
 
@@ -85,3 +85,9 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of equal and similar texts that each document belongs to, and which one stays."""
+    rows = weighted_minhash.numbered(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return weighted_minhash.near_duplicates(rows).drop("row")
