@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import encoder, tokenizer_json
 from shoplens.llm.textarrays import slices, text_bytes
-from shoplens.session import work_dir
+from shoplens.llm.work import saved
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -116,9 +116,7 @@ def pack(docs: DataFrame, tokenizer_path: str, kind: str = "word", end_id: int =
     as often as they occur.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    path = work_dir(spark, "token_pieces", fresh=True)
-    token_pieces(docs, tokenizer_path, kind, end_id, capacity, ids).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    pieces = saved(token_pieces(docs, tokenizer_path, kind, end_id, capacity, ids), "token_pieces")
     parts = pieces.groupBy("length", "part").agg((F.max("nth") + 1).alias("many"))
     histogram = {r.length: r.many for r in parts.groupBy("length").agg(F.sum("many").alias("many")).collect()}
     plan = spark.sparkContext.broadcast(plan_sequences(histogram, capacity))

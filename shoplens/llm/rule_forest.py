@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.textarrays import NOT_SPACE, cut, dense_codes, slices, split_words, sums_by_document, text_bytes
-from shoplens.session import work_dir
+from shoplens.llm.work import saved
 
 # The forest's own sample: each tree splits SAMPLE rows, drawn from POOL rows of all documents.
 TREES, SAMPLE, SEED = 200, 256, 7
@@ -160,9 +160,7 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, sample: int =
     labelled rows of both kinds nothing is odd.
     """
     spark = docs.sparkSession
-    path = work_dir(spark, "rule_statistics", fresh=True)
-    document_statistics(docs).write.parquet(path)
-    stats = features(spark.read.parquet(path))
+    stats = features(saved(document_statistics(docs), "rule_statistics"))
     drawn = (stats.filter("n_words > 0").select(*FEATURES).orderBy(F.xxhash64(F.lit(SEED), "doc_id", *FEATURES))
              .limit(POOL).toPandas().to_numpy(float))
     forest = spark.sparkContext.broadcast((grow_forest(drawn, trees, sample), min(sample, len(drawn))))
@@ -176,7 +174,5 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, sample: int =
     kept = ["doc_id", *COUNTS]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in COUNTS) + ", anomaly double"
-    scored_path = work_dir(spark, "rule_scores", fresh=True)
-    stats.select(*kept, *FEATURES).mapInArrow(score, schema).write.parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
+    scored = saved(stats.select(*kept, *FEATURES).mapInArrow(score, schema), "rule_scores")
     return scored.withColumn("odd", F.col("anomaly") > calibrate(scored, labels, good_weight))
