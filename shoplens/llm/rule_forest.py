@@ -162,7 +162,8 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, sample: int =
     spark = docs.sparkSession
     stats = features(saved(document_statistics(docs), "rule_statistics"))
     drawn = (stats.filter("n_words > 0").select(*FEATURES).orderBy(F.xxhash64(F.lit(SEED), "doc_id", *FEATURES))
-             .limit(POOL).toPandas().to_numpy(float))
+             .limit(POOL).toArrow())
+    drawn = np.stack([drawn[f].to_numpy() for f in FEATURES], 1)
     forest = spark.sparkContext.broadcast((grow_forest(drawn, trees, sample), min(sample, len(drawn))))
 
     def score(batches):
