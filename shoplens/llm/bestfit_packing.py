@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.encoding import encoder, tokenizer_json
 from shoplens.llm.textarrays import slices, text_bytes
 from shoplens.llm.work import saved
+from shoplens.operators.joins import checked_join
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -117,7 +118,7 @@ def pack(docs: DataFrame, tokenizer_path: str, kind: str = "word", end_id: int =
     """
     spark = docs.sparkSession
     pieces = saved(token_pieces(docs, tokenizer_path, kind, end_id, capacity, ids), "token_pieces")
-    parts = pieces.groupBy("length", "part").agg((F.max("nth") + 1).alias("many"))
+    parts = saved(pieces.groupBy("length", "part").agg((F.max("nth") + 1).alias("many")), "piece_counts")
     histogram = {r.length: r.many for r in parts.groupBy("length").agg(F.sum("many").alias("many")).collect()}
     plan = spark.sparkContext.broadcast(plan_sequences(histogram, capacity))
     before = parts.select("length", "part", (F.sum("many").over(
@@ -136,6 +137,6 @@ def pack(docs: DataFrame, tokenizer_path: str, kind: str = "word", end_id: int =
 
     kept = [c for c in pieces.columns if c not in ("part", "nth")]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name in kept)
-    return (pieces.join(before, ["length", "part"])
+    return (checked_join(pieces, before, ["length", "part"])
             .select(*kept, (F.col("before") + F.col("nth")).alias("rank"))
             .mapInArrow(take_places, f"{schema}, sequence_id long, offset long"))
