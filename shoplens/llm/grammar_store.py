@@ -29,6 +29,8 @@ from shoplens.llm.textarrays import gather_runs, slices, text_bytes
 END_ID = 2
 # Passes over a shard, and how often a pair must occur to be worth a rule.  Both only trade size for time.
 PASSES = 6
+# Text in one shard, in bytes.
+SHARD_BYTES = 4 << 20
 LEAST_PAIRS = 24
 NARROW = 1 << 16
 
@@ -92,7 +94,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_path: str, kind: str = "by
     def encode(batches):
         ready, part = encoder(shared.value, kind), TaskContext.get().partitionId()
         first_new = ready.tokenizer.get_vocab_size()
-        for shard, batch in enumerate(slices(batches, "text")):
+        for shard, batch in enumerate(slices(batches, "text", SHARD_BYTES)):
             ids, bounds = ready.encode(*text_bytes(batch.column("text")))
             symbols, pairs = compress(np.insert(ids, bounds[1:], end_id), first_new)
             wide = first_new + len(pairs) > NARROW

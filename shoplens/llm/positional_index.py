@@ -29,6 +29,8 @@ from shoplens.session import work_dir
 PHRASE_WORDS = 10
 # Items are near a text if this many of their rarest words stand within so many words of it.
 NEAR_TERMS, NEAR_SPAN = 5, 20
+# Text in one segment of the index, in bytes.
+SEGMENT_BYTES = 4 << 20
 # Text of benchmark items in one block, in bytes, and starting places looked at together.
 BLOCK_BYTES = 16 << 20
 CHUNK = 4 << 20
@@ -45,7 +47,7 @@ def write_index(docs: DataFrame, path: str, vocabulary: DataFrame | None = None)
 
     def index(batches):
         part = TaskContext.get().partitionId()
-        for segment, batch in enumerate(slices(batches, "text")):
+        for segment, batch in enumerate(slices(batches, "text", SEGMENT_BYTES)):
             words = words_of(batch.column("text"))
             asked = np.ones(len(words.vocabulary), bool) if terms.value is None else pc.is_in(
                 words.vocabulary, terms.value).to_numpy(zero_copy_only=False)

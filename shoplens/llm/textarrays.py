@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+# Small enough that the arrays made from a slice fit the processor's caches.
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str,
@@ -30,6 +31,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str,
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 def lengths_in_bytes(texts: pa.Array) -> np.ndarray:
