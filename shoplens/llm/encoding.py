@@ -23,7 +23,7 @@ import numpy as np
 from shoplens.llm.textarrays import NOT_SPACE, Words, cut, gather_runs, sums_by_document
 
 # Pieces that a worker remembers; beyond that the rarer half goes.  Long pieces are not kept.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 LONGEST_KEPT = 64
 
 # Letters that normalising leaves as they are, and punctuation that starts no contraction.
