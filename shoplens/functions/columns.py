@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A base-10 integer token: optional leading minus, digits only.
-INTEGER_TOKEN = r"^-?[0-9]+$"
+# A base-10 integer token: optional leading minus, digits only, and no line end after them.
+INTEGER_TOKEN = r"^-?[0-9]+\z"
 
 # Label of the remainder entry in a top-two share string ("other").
 OTHER_LABEL = "其他"

@@ -2,18 +2,14 @@
 
 The natural plan is one window partitioned by ``session_id``.  That breaks
 when one session is huge (a crawler session recurring across the whole log
-holds a tenth of all actions), because a window group is one task.  So hot
-sessions are first found from a small sample, and their rows are split into
-buckets of one ``action_time`` second: the window runs per
-``(session_id, bucket)``, and a small per-bucket table carries each bucket's
-row count and first two rows to stitch positions and successors across
-bucket edges.  Ordinary sessions form one bucket and need no stitching.
+holds a tenth of all actions), because a window group is one task.  So every
+session is ordered hour by hour, and a small table with each hour's row count
+and first two rows joins positions and successors up across the hours.
 
 Exact copies of a row are adjacent in the window order, so they are dropped
 in the same pass (``lag``) without a separate de-duplication shuffle.  The
-action rows are shuffled once, on ``(session_id, bucket)``; the per-bucket
-table is built from the hot sessions' rows alone and joined back on the
-same keys, so the large side keeps its partitioning and sort order.
+action rows are shuffled once, on session and hour; the small table is joined
+back on the same keys, so the large side keeps its partitioning and sort order.
 """
 
 from __future__ import annotations
@@ -24,34 +20,12 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import int_div, percent_text
 from shoplens.operators.actions import distinct_actions
 from shoplens.operators.cohort import duck_cohort, select_cohort
-from shoplens.operators.joins import bounded_broadcast
 
-# A session whose sampled size implies at least this many rows is split.
-HOT_SESSION_ROWS = 50_000
-SAMPLE_FRACTION = 0.001
-# At most this many sessions are treated as hot; the list is broadcast.
-MAX_HOT_SESSIONS = 1000
+# Sessions are ordered in stretches of this many characters of the action time: one hour each.
+HOUR_CHARS = len("yyyy-MM-dd HH")
 
 
-def hot_sessions(actions: DataFrame, hot_rows: int = HOT_SESSION_ROWS,
-                 fraction: float = SAMPLE_FRACTION, max_hot: int = MAX_HOT_SESSIONS,
-                 seed: int = 17) -> DataFrame:
-    """Sessions estimated, from a sample, to hold at least ``hot_rows`` rows.
-
-    The result has at most ``max_hot`` rows.  Which sessions are split only
-    affects speed: the stitching makes results exact for any choice.
-    """
-    need = max(3, int(hot_rows * fraction))
-    return (actions.select("session_id").sample(fraction=fraction, seed=seed)
-            .groupBy("session_id").agg(F.count(F.lit(1)).alias("sampled"))
-            .where(F.col("sampled") >= need)
-            .orderBy(F.desc("sampled"), "session_id").limit(max_hot)
-            .select("session_id", F.lit(True).alias("hot")))
-
-
-def session_steps(actions: DataFrame, hot: DataFrame | None = None,
-                  hot_rows: int = HOT_SESSION_ROWS, fraction: float = SAMPLE_FRACTION,
-                  group_cols=()) -> DataFrame:
+def session_steps(actions: DataFrame, group_cols=()) -> DataFrame:
     """Distinct actions with their order in the session.
 
     Adds ``step`` (1-based position by ``action_time`` then ``action_seq``),
@@ -59,13 +33,13 @@ def session_steps(actions: DataFrame, hot: DataFrame | None = None,
     actions ahead); successors are null past the session's end.  ``actions``
     may hold exact copies; they count once.  ``group_cols`` order sessions
     separately per group (for instance per report task).
+
+    Every session is ordered hour by hour, and the hours are then joined up at
+    their ends.  So a crawler's endless session is spread over as many tasks as
+    it has hours, and no session needs to be singled out.
     """
     group_cols = list(group_cols)
-    if hot is None:
-        hot = hot_sessions(actions, hot_rows, fraction)
-    rows = actions.join(bounded_broadcast(hot), "session_id", "left") \
-        .withColumn("hot", F.coalesce(F.col("hot"), F.lit(False)))
-    rows = rows.withColumn("bucket", F.when(F.col("hot"), F.col("action_time")).otherwise(F.lit("")))
+    rows = actions.withColumn("bucket", F.coalesce(F.substring("action_time", 1, HOUR_CHARS), F.lit("")))
     keys = [*group_cols, "session_id", "bucket"]
     w = Window.partitionBy(*keys).orderBy("action_time", "action_seq")
     rows = (rows.withColumn("_prev_seq", F.lag("action_seq").over(w))
@@ -76,8 +50,7 @@ def session_steps(actions: DataFrame, hot: DataFrame | None = None,
             .withColumn("_s1", F.lead("action_seq", 1).over(w))
             .withColumn("_n2", F.lead("page_id", 2).over(w)))
 
-    heads = (rows.where(F.col("hot"))
-             .groupBy(*keys)
+    heads = (rows.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_cnt"),
                   F.max(F.when(F.col("_pos") == 1, F.col("page_id"))).alias("_h1"),
                   F.max(F.when(F.col("_pos") == 1, F.col("action_seq"))).alias("_h1s"),
@@ -100,47 +73,47 @@ def session_steps(actions: DataFrame, hot: DataFrame | None = None,
                         F.when(F.col("_n2").isNotNull(), F.col("_n2"))
                         .when(F.col("_n1").isNotNull(), F.col("_nb1"))
                         .otherwise(F.col("_nb2")))
-            .drop("_pos", "_n1", "_s1", "_n2", "_offset", "_nb1", "_nb1s", "_nb2", "hot", "bucket"))
+            .drop("_pos", "_n1", "_s1", "_n2", "_offset", "_nb1", "_nb1s", "_nb2", "bucket"))
 
 
-def session_next_page(actions: DataFrame, **kw) -> DataFrame:
+def session_next_page(actions: DataFrame) -> DataFrame:
     """For every distinct action: its step and the next page and action."""
-    return session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"), **kw) \
+    return session_steps(actions.select("action_seq", "session_id", "page_id", "action_time")) \
         .select("action_seq", "session_id", "page_id", "step", "next_page_id", "next_action_seq")
 
 
-def page_jumps(actions: DataFrame, **kw) -> DataFrame:
+def page_jumps(actions: DataFrame) -> DataFrame:
     """Counts of every (page, next page) transition within sessions."""
-    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"), **kw)
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"))
     return (steps.where(F.col("next_page_id").isNotNull())
             .groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
             .agg(F.count(F.lit(1)).alias("jump_count")))
 
 
-def session_page_paths(actions: DataFrame, **kw) -> DataFrame:
+def session_page_paths(actions: DataFrame, run_length: int = 4096) -> DataFrame:
     """Each session's ordered page path.
 
     Steps are gathered per session in two levels: sorted runs of up to
     ``run_length`` consecutive steps, then the runs in order, so no single
     task sorts a whole huge session.
     """
-    run_length = kw.pop("run_length", 4096)
-    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"), **kw)
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"))
     runs = (steps.groupBy("session_id", int_div(F.col("step") - 1, F.lit(run_length)).alias("run"))
-            .agg(F.array_sort(F.collect_list(F.struct("step", "page_id"))).alias("items")))
+            .agg(F.array_sort(F.collect_list(F.struct("step", "page_id"))).alias("items"))
+            .select("session_id", "run", F.transform("items", lambda i: i["page_id"]).alias("pages")))
     paths = (runs.groupBy("session_id")
-             .agg(F.array_sort(F.collect_list(F.struct("run", "items"))).alias("runs")))
-    path = F.flatten(F.transform("runs", lambda r: F.transform(r["items"], lambda i: i["page_id"])))
+             .agg(F.array_sort(F.collect_list(F.struct("run", "pages"))).alias("runs")))
+    path = F.flatten(F.col("runs.pages"))
     return paths.select("session_id", F.size(path).cast("bigint").alias("length"), path.alias("path"))
 
 
-def frequent_page_trigrams(actions: DataFrame, min_sessions: int = 10, **kw) -> DataFrame:
+def frequent_page_trigrams(actions: DataFrame, min_sessions: int = 10) -> DataFrame:
     """Three-page paths followed in at least ``min_sessions`` sessions.
 
     Occurrences are first counted per (trigram, session) -- partial
     aggregation keeps the crawler's session from becoming a hot key.
     """
-    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"), **kw)
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"))
     per_session = (steps.where(F.col("next2_page_id").isNotNull())
                    .groupBy(F.col("page_id").alias("p1"), F.col("next_page_id").alias("p2"),
                             F.col("next2_page_id").alias("p3"), "session_id")
@@ -205,23 +178,20 @@ def page_conversion(actions: DataFrame, users: DataFrame, flow=DEFAULT_FLOW, **b
     """
     cohort = select_cohort(actions, users, dedupe=False, **bounds) \
         .select("action_seq", "session_id", "page_id", "action_time")
-    # Hot sessions are found on the raw log (one sampled column scan) rather
-    # than on the cohort, which would evaluate the cohort join twice; any
-    # choice of hot sessions gives exact results.
-    return conversion_of(session_steps(cohort, hot=hot_sessions(actions)), flow)
+    return conversion_of(session_steps(cohort), flow)
 
 
-def page_exit_rates(actions: DataFrame, **kw) -> DataFrame:
+def page_exit_rates(actions: DataFrame) -> DataFrame:
     """Per page: views, session exits (last actions) and the exit rate text."""
-    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"), **kw)
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time"))
     per_page = steps.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_if(F.col("next_page_id").isNull()).alias("exits"))
     return per_page.select("page_id", "views", "exits", percent_text("exits", "views").alias("exit_rate"))
 
 
-def daily_page_exit_rates(actions: DataFrame, **kw) -> DataFrame:
+def daily_page_exit_rates(actions: DataFrame) -> DataFrame:
     """Per load day and page: views, session exits and the exit rate text."""
-    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time", "date"), **kw)
+    steps = session_steps(actions.select("action_seq", "session_id", "page_id", "action_time", "date"))
     per_page = steps.groupBy(F.col("date").try_cast("date").alias("date"), "page_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_if(F.col("next_page_id").isNull()).alias("exits"))
     return per_page.select("date", "page_id", "views", "exits",

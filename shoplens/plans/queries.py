@@ -314,21 +314,21 @@ def page_conversion_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def offline_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every report condition, writing result tables under the work folder."""
-    out_dir = work_dir(spark, "offline_reports", fresh=True)
+    out_dir = work_dir(spark, "offline_reports")
     return offline.run_offline_reports(tables.actions(spark, base_dir), tables.users(spark, base_dir),
                                        tables.report_conditions(spark, base_dir), out_dir)
 
 
 def area_top_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the area result table with the current top products and read it back."""
-    table_dir = work_dir(spark, "area_click_top", fresh=True)
+    table_dir = work_dir(spark, "area_click_top")
     offline.replace_table(area_top_products(spark, base_dir), table_dir)
     return offline.read_current(spark, table_dir)
 
 
 def visit_action_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the typed, de-duplicated action table (by day) and read it back."""
-    root = work_dir(spark, "warehouse", fresh=True)
+    root = work_dir(spark, "warehouse")
     return warehouse.load_actions(tables.actions(spark, base_dir), f"{root}/user_visit_action",
                                   f"{root}/user_visit_action_quarantine")
 
@@ -337,7 +337,7 @@ def dimension_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the managed dimension tables; rows written per table."""
     sources = {name: tables.read_table(spark, base_dir, name)
                for name in ("user_info", "city_info", "product_info")}
-    return warehouse.refresh_dimensions(sources, work_dir(spark, "warehouse", fresh=True))
+    return warehouse.refresh_dimensions(sources, work_dir(spark, "warehouse"))
 
 
 # ---- approximate statistics ------------------------------------------------------

@@ -1,14 +1,13 @@
-"""Running ad totals as plain Structured Streaming aggregations.
+"""Running ad totals with a fixed ban list.
 
-With a fixed ban list no feedback loop exists, so the totals are a
-streaming ``groupBy().count()`` in update mode: Spark keeps the counts in
-its checkpointed state store and emits only the keys a micro-batch changed.
-The sink upserts those rows into a keyed totals table and, optionally,
-refreshes the top-3 ads of every touched (day, area) from the full totals.
+Without a lateness limit, every first delivery of a record counts however late
+it comes.  Each micro-batch drops records at or below the highest offset seen
+in their topic partition, counts the rest, and adds the counts to the keyed
+totals.  What is remembered is one offset for each partition.
 
-Redelivered records are dropped with ``dropDuplicatesWithinWatermark`` on
-the record id, so the de-duplication state stays bounded by the arrival
-watermark rather than growing with the topic.
+With a lateness limit, the totals are a watermarked streaming aggregation that
+releases the state of closed days.  Both can refresh the top-3 ads of every
+touched (day, area).
 """
 
 from __future__ import annotations
@@ -30,29 +29,21 @@ TOP_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType())])
 
 
-def decoded_click_stream(records: DataFrame, seed: DataFrame, redelivery_window: str = "10 minutes",
-                         lateness: str | None = None) -> DataFrame:
+OFFSET_SCHEMA = T.StructType([T.StructField("kafka_partition", T.IntegerType()),
+                              T.StructField("max_offset", T.LongType())])
+
+
+def decoded_click_stream(records: DataFrame, seed: DataFrame, lateness: str) -> DataFrame:
     """Decode a record stream and drop clicks of users on the fixed ban list.
 
-    Redelivered copies are dropped within a watermark: on arrival time by
-    default, or on event time with the allowed ``lateness`` when the totals
-    downstream release closed days (a stream carries one watermark).
+    Redelivered copies are dropped within the event-time watermark, which also
+    lets the totals downstream release closed days.
     """
-    ids = ["kafka_partition", "kafka_offset"]
-    if lateness is None:
-        unique = records.withWatermark("arrival_ts", redelivery_window).dropDuplicatesWithinWatermark(ids)
-        clicks = ads.decoded_clicks(ads.parse_records(unique))
-    else:
-        clicks = (ads.decoded_clicks(ads.parse_records(records))
-                  .withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(ids))
+    clicks = (ads.decoded_clicks(ads.parse_records(records)).withWatermark("event_ts", lateness)
+              .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
     return clicks.join(seed.select("userid"), "userid", "left_anti")
 
 
-def city_totals_stream(clicks: DataFrame) -> DataFrame:
-    """Running clicks per (day, area, city, adid); never expires."""
-    return ads.daily_city_ad_clicks(clicks)
-
-
 def watermarked_totals_stream(clicks: DataFrame) -> DataFrame:
     """Daily per-city totals over a click stream watermarked on event time.
 
@@ -88,6 +79,30 @@ class KeyedTotalsSink:
             self.top_ads.replace(kept.unionByName(ads.daily_area_top_ads(full)), batch_id)
 
 
+class RunningTotals(KeyedTotalsSink):
+    """foreachBatch sink for raw records: count each first delivery, however late."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame, with_top_ads: bool = False):
+        super().__init__(spark, out_dir, with_top_ads)
+        self.seed = seed
+        self.offsets = VersionedTable(spark, out_dir, "offsets", OFFSET_SCHEMA)
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        seen = self.offsets.read_before(batch_id)
+        new = (ads.distinct_records(records).join(seen, "kafka_partition", "left")
+               .where(F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset"))).drop("max_offset"))
+        clicks = ads.drop_listed_users(ads.decoded_clicks(ads.parse_records(new)), self.seed)
+        counted = ads.daily_city_ad_clicks(clicks)
+        before = self.totals.read_before(batch_id).join(counted.select(*TOTAL_KEYS), TOTAL_KEYS, "left_semi")
+        changed = before.unionByName(counted).groupBy(*TOTAL_KEYS).agg(F.sum("click_count").cast("bigint").alias("click_count"))
+        super().__call__(changed, batch_id)
+        # Written last: a batch that breaks off before this is counted again from the same offsets.
+        if self.offsets.absorbed() < batch_id:
+            highest = records.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"))
+            self.offsets.replace(seen.unionByName(highest).groupBy("kafka_partition")
+                                 .agg(F.max("max_offset").alias("max_offset")), batch_id)
+
+
 def start_totals(totals: DataFrame, sink: KeyedTotalsSink, checkpoint_dir: str,
                  available_now: bool = False, interval: str = "1 second"):
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
@@ -99,10 +114,13 @@ def start_totals(totals: DataFrame, sink: KeyedTotalsSink, checkpoint_dir: str,
 def run_totals(spark: SparkSession, records: DataFrame, seed: DataFrame, root: str,
                with_top_ads: bool = False, lateness: str | None = None) -> KeyedTotalsSink:
     """Run the totals stream over all available records and wait for it."""
-    clicks = decoded_click_stream(records, seed, lateness=lateness)
-    totals = watermarked_totals_stream(clicks) if lateness else city_totals_stream(clicks)
-    sink = KeyedTotalsSink(spark, os.path.join(root, "out"), with_top_ads)
-    query = start_totals(totals, sink, os.path.join(root, "checkpoint"), available_now=True)
+    out_dir = os.path.join(root, "out")
+    if lateness:
+        records = watermarked_totals_stream(decoded_click_stream(records, seed, lateness))
+        sink = KeyedTotalsSink(spark, out_dir, with_top_ads)
+    else:
+        sink = RunningTotals(spark, out_dir, seed, with_top_ads)
+    query = start_totals(records, sink, os.path.join(root, "checkpoint"), available_now=True)
     query.awaitTermination()
     sink.progress = query.recentProgress
     return sink

@@ -7,8 +7,10 @@ import collections
 import tempfile
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import integer_or_null
 from shoplens.operators import ads, categories, graph, learning, sequences, sketches, tasks
 from shoplens.plans import offline, queries as q, warehouse
 from shoplens.sources import conditions, tables
@@ -17,15 +19,25 @@ from tests.conftest import duck_over, rows_of_spark, sf_dir
 BASE = sf_dir("sf0.001")
 
 
-def test_hot_session_split_is_exact(spark):
-    base = sf_dir("sf0.01")
-    actions = tables.actions(spark, base)
-    plain = sequences.session_next_page(actions, hot_rows=10 ** 12)
-    split = sequences.session_next_page(actions, hot_rows=200, fraction=1.0)
-    assert sequences.hot_sessions(actions, 200, 1.0).count() > 0
-    assert rows_of_spark(split) == rows_of_spark(plain)
-    assert rows_of_spark(sequences.frequent_page_trigrams(actions, hot_rows=200, fraction=1.0)) == \
-        rows_of_spark(sequences.frequent_page_trigrams(actions, hot_rows=10 ** 12))
+def test_hours_of_a_session_join_up(spark):
+    actions = tables.actions(spark, sf_dir("sf0.01")).select("action_seq", "session_id", "page_id", "action_time")
+    w = Window.partitionBy("session_id").orderBy("action_time", "action_seq")
+    whole = actions.distinct().select(
+        "action_seq", "session_id", "page_id", F.row_number().over(w).cast("bigint").alias("step"),
+        F.lead("page_id").over(w).alias("next_page_id"), F.lead("action_seq").over(w).alias("next_action_seq"),
+        F.lead("page_id", 2).over(w).alias("next2_page_id"))
+    steps = sequences.session_steps(actions).select(*whole.columns)
+    assert steps.exceptAll(whole).isEmpty() and whole.exceptAll(steps).isEmpty()
+
+
+def test_strict_tokens_and_conditions(spark):
+    # made-up values that only look like a number or a JSON object
+    texts = ['{"startAge": 20}', '{"startAge": 20} xyz', "{'startAge': 20}", '{"targetPageFlow": "1,2\\n"}', '{},{}', "null"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "task_id string, condition_json string")
+    got = {r.task_id: r.valid for r in conditions.parse_conditions(rows).collect()}
+    assert got == {"0": True, "1": False, "2": False, "3": False, "4": False, "5": False}
+    token = spark.createDataFrame([("13",), ("13\n",), ("-4",)], "t string").select(integer_or_null("t"))
+    assert [r[0] for r in token.collect()] == [13, None, -4]
 
 
 def test_condition_parsing(spark):

@@ -8,14 +8,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import ads
 from shoplens.schemas import AD_BLACKLIST
+from shoplens.sources import tables
 from shoplens.streaming.realtime import AdClickJob
 from shoplens.streaming.running import run_totals
 from shoplens.streaming.sources import replay_records
-from tests.conftest import rows_of_spark
+from tests.conftest import rows_of_spark, sf_dir
 from tests.test_golden import ad_records
 
 
@@ -62,10 +64,8 @@ def test_crash_and_restart(spark):
     seed = spark.createDataFrame([], AD_BLACKLIST)
     records = ad_records(spark)
     seconds = stage(spark, os.path.join(root, "in"), records, batches=2)
-    try:
+    with pytest.raises(Exception, match="injected failure"):
         run_job(spark, root, seed, fail_in_batch=1)
-    except Exception as crash:
-        assert "injected failure" in str(crash)
     run_job(spark, root, seed)
     rest = records.where(F.unix_seconds("arrival_ts") > seconds[1])
     stage(spark, os.path.join(root, "in"), rest, batches=None)
@@ -86,6 +86,25 @@ def test_running_totals_with_fixed_ban_list(spark):
     assert rows_of_spark(sink.top_ads.read()) == rows_of_spark(ads.daily_area_top_ads(totals))
 
 
+@pytest.mark.parametrize("split", ["arrival", "partition", "whole"])
+def test_totals_count_every_first_delivery(spark, split):
+    root = tempfile.mkdtemp(prefix="split-")
+    seed = spark.createDataFrame([], AD_BLACKLIST)
+    log = tables.ads_log(spark, sf_dir("sf0.001"))
+    where = os.path.join(root, "in")
+    if split == "arrival":
+        middle = log.agg(F.expr("percentile_approx(arrival_ts, 0.5)")).first()[0]
+        parts = [log.where(F.col("arrival_ts") <= F.lit(middle)), log.where(F.col("arrival_ts") > F.lit(middle))]
+    elif split == "partition":
+        parts = [log.where(F.col("kafka_partition") == r[0]) for r in log.select("kafka_partition").distinct().collect()]
+    else:
+        parts = [log]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(where)
+    sink = run_totals(spark, replay_records(spark, where), seed, root)
+    assert rows_of_spark(sink.totals.read()) == rows_of_spark(ads.daily_city_ad_clicks(ads.decode_clicks(log)))
+
+
 def test_watermark_longer_than_delays_keeps_everything(spark):
     accepted, totals = batch_truth(spark, spark.createDataFrame([], AD_BLACKLIST))
     assert rows_of_spark(ads.watermarked_city_totals(accepted, 10 ** 9)) == rows_of_spark(totals)
