@@ -132,19 +132,30 @@ def detect_bans(clicks: DataFrame, seed: DataFrame, threshold: int = BAN_THRESHO
     pairs; ties go to the smallest day, then adid.  Seed-listed users are never
     counted.
     """
-    crossings = crossing_times(drop_listed_users(clicks, seed), threshold)
+    return earliest_bans(crossing_times(drop_listed_users(clicks, seed), threshold)).drop("arrival_ts")
+
+
+def earliest_bans(crossings: DataFrame) -> DataFrame:
+    """Each user's first crossing: ``(userid, arrival_ts, ban_second, day, adid)``."""
     first = (crossings.groupBy("userid")
              .agg(F.min(F.struct("arrival_ts", "day", "adid")).alias("_f")))
-    return first.select("userid", F.date_trunc("second", F.col("_f.arrival_ts")).alias("ban_second"),
-                        F.col("_f.day").alias("day"), F.col("_f.adid").alias("adid"))
+    return first.select("userid", "_f.arrival_ts", F.date_trunc("second", "_f.arrival_ts").alias("ban_second"),
+                        "_f.day", "_f.adid")
 
 
 def apply_bans(clicks: DataFrame, bans: DataFrame) -> DataFrame:
-    """Keep a banned user's clicks up to and including the batch of their ban."""
+    """Keep a banned user's clicks up to and including the second of their ban."""
     joined = clicks.join(bans.select("userid", "ban_second"), "userid", "left")
     return (joined.where(F.col("ban_second").isNull()
                          | (F.date_trunc("second", F.col("arrival_ts")) <= F.col("ban_second")))
-            .select(*CLICK_COLUMNS))
+            .select(*clicks.columns))
+
+
+def clicks_after_ban(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+    """The clicks that ``apply_bans`` leaves out."""
+    joined = clicks.join(bans.select("userid", "ban_second"), "userid")
+    return (joined.where(F.date_trunc("second", F.col("arrival_ts")) > F.col("ban_second"))
+            .select(*clicks.columns))
 
 
 def accepted_clicks(clicks: DataFrame, seed: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:

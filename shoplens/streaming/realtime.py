@@ -7,13 +7,18 @@ in ``foreachBatch``:
 
 1. drop records already seen (per-partition offset high-water marks) and
    decode the rest; malformed records go to the rejects log;
-2. apply bans set by earlier batches, then find users crossing the
-   threshold inside this batch (counting on from the stored counters), and
-   keep each newly banned user's clicks up to their ban second;
-3. write this batch's deltas (counters, bans, city totals, 20 s panes);
+2. drop clicks after their user's ban.  Where the counters show that a user
+   reaches the threshold, or an earlier click of a banned user arrives late,
+   work out the ban again from all of that user's stored clicks;
+3. write this batch's changes (counters, bans, city totals, 20 s panes),
+   taking back clicks that were counted before their user's ban was known;
 4. upsert the keyed daily totals, refresh the top ads of every touched
    (day, area) from the full totals, and replace the hour-trend snapshot.
 
+More clicks can only move a ban to an earlier time, so clicks after a ban are
+never needed again, and the results do not depend on how the topic is split
+into micro-batches or on the order in which its partitions are read.
+
 Step 3 writes into ``BatchLog`` partitions of its own batch id and step 4
 versions each table with the batch id it has absorbed, so a batch that is
 run again after a crash neither loses nor double-counts anything.  Offsets
@@ -23,7 +28,7 @@ and the batch sequence are checkpointed by Structured Streaming.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +41,8 @@ DELTA_KINDS = {
     "rejects": ["kafka_partition", "kafka_offset", "arrival_ts", "raw_value", "reason"],
     "offsets": ["kafka_partition", "max_offset"],
     "counters": ["userid", "day", "adid", "click_count"],
-    "bans": ["userid", "ban_second", "day", "adid"],
+    "bans": ["userid", "arrival_ts", "day", "adid"],
+    "clicks": ["userid", "arrival_ts", "day", "area", "city", "adid", "pane_start"],
     "city": ["day", "area", "city", "adid", "click_count"],
     "panes": ["adid", "pane_start", "click_count"],
 }
@@ -47,7 +53,7 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
     T.StructField("arrival_ts", T.TimestampType()), T.StructField("raw_value", T.StringType()),
     T.StructField("reason", T.StringType()), T.StructField("max_offset", T.LongType()),
-    T.StructField("userid", T.LongType()), T.StructField("ban_second", T.TimestampType()),
+    T.StructField("userid", T.LongType()),
     T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
     T.StructField("city", T.StringType()), T.StructField("adid", T.LongType()),
     T.StructField("pane_start", T.TimestampType()), T.StructField("click_count", T.LongType()),
@@ -61,6 +67,12 @@ CITY_SCHEMA = T.StructType([f for f in DELTA_SCHEMA.fields if f.name in DELTA_KI
 TOTAL_KEYS = ["day", "area", "city", "adid"]
 
 
+def summed(changes: DataFrame, *keys: str) -> DataFrame:
+    """Counts by key after all changes; keys whose clicks were all taken back go."""
+    return (changes.groupBy(*keys).agg(F.sum("click_count").cast("bigint").alias("click_count"))
+            .where(F.col("click_count") != 0))
+
+
 class AdClickJob:
     """State, outputs and per-batch logic of the ad-click stream."""
 
@@ -117,11 +129,9 @@ class AdClickJob:
         folded = [
             self._delta("offsets", upto=b).groupBy("kafka_partition")
             .agg(F.max("max_offset").alias("max_offset")),
-            self._delta("counters", upto=b).groupBy("userid", "day", "adid")
-            .agg(F.sum("click_count").alias("click_count")),
-            self._delta("bans", upto=b),
-            self._delta("panes", upto=b).groupBy("adid", "pane_start")
-            .agg(F.sum("click_count").alias("click_count")),
+            summed(self._delta("counters", upto=b), "userid", "day", "adid"),
+            ads.earliest_bans(self._delta("bans", upto=b)),
+            summed(self._delta("panes", upto=b), "adid", "pane_start"),
         ]
         union = None
         for kind, df in zip(("offsets", "counters", "bans", "panes"), folded):
@@ -141,18 +151,30 @@ class AdClickJob:
         recs = ads.distinct_records(batch).join(seen, "kafka_partition", "left")
         return recs.where(F.col("_seen").isNull() | (F.col("kafka_offset") > F.col("_seen"))).drop("_seen")
 
-    def _crossings(self, fresh: DataFrame, b: int) -> DataFrame:
-        prior = (self._delta("counters", before=b).groupBy("userid", "day", "adid")
-                 .agg(F.sum("click_count").alias("_prior")))
-        w = Window.partitionBy("userid", "day", "adid").orderBy("arrival_ts")
-        ranked = (fresh.select("userid", "day", "adid", "arrival_ts")
-                  .withColumn("_n", F.row_number().over(w))
-                  .where(F.col("_n") <= self.threshold)
-                  .join(prior, ["userid", "day", "adid"], "left")
-                  .where(F.coalesce("_prior", F.lit(0)) + F.col("_n") == self.threshold))
-        first = ranked.groupBy("userid").agg(F.min(F.struct("arrival_ts", "day", "adid")).alias("_f"))
-        return first.select("userid", F.date_trunc("second", "_f.arrival_ts").alias("ban_second"),
-                            F.col("_f.day").alias("day"), F.col("_f.adid").alias("adid"))
+    def _to_recheck(self, clicks: DataFrame, bans: DataFrame, b: int) -> DataFrame:
+        """Users whose ban this batch may set or move: ``(userid)``."""
+        keys = ["userid", "day", "adid"]
+        counts = summed(self._delta("counters", before=b).unionByName(ads.user_day_ad_click_counts(clicks)), *keys)
+        reached = counts.where(F.col("click_count") >= self.threshold).select("userid")
+        return (clicks.select("userid").distinct()
+                .join(reached.unionByName(bans.select("userid")), "userid", "left_semi"))
+
+    def _changes(self, clicks: DataFrame, b: int) -> tuple[DataFrame, DataFrame]:
+        """Clicks to count (``click_count`` 1) or take back (-1), and the bans set or moved."""
+        bans = ads.earliest_bans(self._delta("bans", before=b))
+        clicks = ads.apply_bans(clicks, bans)
+        users = self._to_recheck(clicks, bans, b).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if users.isEmpty():
+                return clicks.withColumn("click_count", F.lit(1)), bans.limit(0)
+            stored = ads.apply_bans(self._delta("clicks", before=b).join(users, "userid", "left_semi"), bans)
+            known = stored.unionByName(clicks.join(users, "userid", "left_semi"))
+            moved = ads.earliest_bans(ads.crossing_times(known, self.threshold))
+            counted = ads.apply_bans(clicks, moved).withColumn("click_count", F.lit(1))
+            taken_back = ads.clicks_after_ban(stored, moved).withColumn("click_count", F.lit(-1))
+            return counted.unionByName(taken_back), moved
+        finally:
+            users.unpersist()
 
     def _check_fault(self, b: int, step: str) -> None:
         if self.fail_in_batch == b and step == "after_deltas":
@@ -160,26 +182,25 @@ class AdClickJob:
 
     def process(self, batch: DataFrame, b: int) -> None:
         parsed = ads.parse_records(self._new_records(batch, b)).persist(StorageLevel.MEMORY_AND_DISK)
+        held = [parsed]
         try:
-            clicks = ads.drop_listed_users(ads.decoded_clicks(parsed), self.seed)
-            earlier = self._delta("bans", before=b).select("userid", "ban_second")
-            clicks = clicks.join(earlier, "userid", "left").where(
-                F.col("ban_second").isNull()
-                | (F.date_trunc("second", "arrival_ts") <= F.col("ban_second")))
-            fresh = clicks.where(F.col("ban_second").isNull()).drop("ban_second")
-            new_bans = self._crossings(fresh, b).persist(StorageLevel.MEMORY_AND_DISK)
-            accepted = ads.apply_bans(clicks.drop("ban_second"), new_bans) \
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            clicks = (ads.drop_listed_users(ads.decoded_clicks(parsed), self.seed)
+                      .withColumn("pane_start", truncate_ts("event_ts", ads.PANE_MS))
+                      .select(*DELTA_KINDS["clicks"]))
+            changes, bans = self._changes(clicks, b)
+            changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(changes)
             # Materialise once; the delta branches below then read the cache
             # instead of each recomputing decode, bans and acceptance.
-            accepted.count()
+            changes.count()
             parts = {
                 "rejects": ads.rejected_records(parsed),
                 "offsets": parsed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset")),
-                "bans": new_bans,
-                "counters": ads.user_day_ad_click_counts(accepted),
-                "city": ads.daily_city_ad_clicks(accepted),
-                "panes": ads.ad_trend_panes(accepted),
+                "bans": bans,
+                "clicks": changes.where(F.col("click_count") > 0).drop("click_count"),
+                "counters": summed(changes, "userid", "day", "adid"),
+                "city": summed(changes, *TOTAL_KEYS),
+                "panes": summed(changes, "adid", "pane_start"),
             }
             union = None
             for kind, df in parts.items():
@@ -190,17 +211,14 @@ class AdClickJob:
             self._refresh(b)
             if self.compact_every and (b + 1) % self.compact_every == 0:
                 self._compact(b)
-            accepted.unpersist()
-            new_bans.unpersist()
         finally:
-            parsed.unpersist()
+            for df in held:
+                df.unpersist()
 
     def _refresh(self, b: int) -> None:
         delta = self.deltas.only(b).where(F.col("kind") == "city").select(*TOTAL_KEYS, "click_count")
         if self.totals.absorbed() < b:
-            merged = (self.totals.read().unionByName(delta).groupBy(*TOTAL_KEYS)
-                      .agg(F.sum("click_count").cast("bigint").alias("click_count")))
-            self.totals.replace(merged, b)
+            self.totals.replace(summed(self.totals.read().unionByName(delta), *TOTAL_KEYS), b)
         totals = self.totals.read()
         if self.top_ads.absorbed() < b:
             touched = delta.select("day", "area").distinct()
@@ -208,7 +226,7 @@ class AdClickJob:
             kept = self.top_ads.read().join(touched, ["day", "area"], "left_anti")
             self.top_ads.replace(kept.unionByName(fresh_top), b)
         if self.trend.absorbed() < b:
-            panes = self._delta("panes", upto=b)
+            panes = summed(self._delta("panes", upto=b), "adid", "pane_start")
             newest = panes.agg(F.max(epoch_ms("pane_start")).alias("_m"))
             end = newest.select((F.col("_m") + ads.PANE_MS).alias("_t")).first()[0]
             if end is None:
@@ -237,11 +255,10 @@ class AdClickJob:
         return self._delta("rejects")
 
     def ban_state(self) -> DataFrame:
-        return ads.blacklist_state(self.seed, self._delta("bans"))
+        return ads.blacklist_state(self.seed, ads.earliest_bans(self._delta("bans")))
 
     def counters(self) -> DataFrame:
-        return (self._delta("counters").groupBy("userid", "day", "adid")
-                .agg(F.sum("click_count").cast("bigint").alias("click_count")))
+        return summed(self._delta("counters"), "userid", "day", "adid")
 
     def top_ads_table(self) -> DataFrame:
         return self.top_ads.read()

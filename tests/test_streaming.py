@@ -86,12 +86,8 @@ def test_running_totals_with_fixed_ban_list(spark):
     assert rows_of_spark(sink.top_ads.read()) == rows_of_spark(ads.daily_area_top_ads(totals))
 
 
-@pytest.mark.parametrize("split", ["arrival", "partition", "whole"])
-def test_totals_count_every_first_delivery(spark, split):
-    root = tempfile.mkdtemp(prefix="split-")
-    seed = spark.createDataFrame([], AD_BLACKLIST)
-    log = tables.ads_log(spark, sf_dir("sf0.001"))
-    where = os.path.join(root, "in")
+def stage_split(log, split, folder):
+    """Write a topic by arrival time, by topic partition or as one file."""
     if split == "arrival":
         middle = log.agg(F.expr("percentile_approx(arrival_ts, 0.5)")).first()[0]
         parts = [log.where(F.col("arrival_ts") <= F.lit(middle)), log.where(F.col("arrival_ts") > F.lit(middle))]
@@ -100,11 +96,38 @@ def test_totals_count_every_first_delivery(spark, split):
     else:
         parts = [log]
     for part in parts:
-        part.coalesce(1).write.mode("append").parquet(where)
-    sink = run_totals(spark, replay_records(spark, where), seed, root)
+        part.coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("split", ["arrival", "partition", "whole"])
+def test_totals_count_every_first_delivery(spark, split):
+    root = tempfile.mkdtemp(prefix="split-")
+    seed = spark.createDataFrame([], AD_BLACKLIST)
+    log = tables.ads_log(spark, sf_dir("sf0.001"))
+    stage_split(log, split, os.path.join(root, "in"))
+    sink = run_totals(spark, replay_records(spark, os.path.join(root, "in")), seed, root)
     assert rows_of_spark(sink.totals.read()) == rows_of_spark(ads.daily_city_ad_clicks(ads.decode_clicks(log)))
 
 
+@pytest.mark.parametrize("split", ["arrival", "partition", "whole"])
+def test_bans_do_not_depend_on_the_split(spark, split):
+    root = tempfile.mkdtemp(prefix="bans-")
+    seed = spark.createDataFrame([], AD_BLACKLIST)
+    log = tables.ads_log(spark, sf_dir("sf0.001"))
+    stage_split(log, split, os.path.join(root, "in"))
+    job = run_job(spark, root, seed)
+    clicks = ads.decode_clicks(log)
+    bans = ads.detect_bans(clicks, seed, threshold=3)
+    accepted = ads.accepted_clicks(clicks, seed, threshold=3)
+    totals = ads.daily_city_ad_clicks(accepted)
+    assert bans.count() > 0 and accepted.count() < clicks.count()
+    assert rows_of_spark(job.ban_state()) == rows_of_spark(ads.blacklist_state(seed, bans))
+    assert rows_of_spark(job.daily_totals()) == rows_of_spark(totals)
+    assert rows_of_spark(job.counters()) == rows_of_spark(ads.user_day_ad_click_counts(accepted))
+    assert rows_of_spark(job.top_ads_table()) == rows_of_spark(ads.daily_area_top_ads(totals))
+    assert rows_of_spark(job.trend_table()) == rows_of_spark(ads.last_hour_ad_trend(accepted))
+
+
 def test_watermark_longer_than_delays_keeps_everything(spark):
     accepted, totals = batch_truth(spark, spark.createDataFrame([], AD_BLACKLIST))
     assert rows_of_spark(ads.watermarked_city_totals(accepted, 10 ** 9)) == rows_of_spark(totals)
