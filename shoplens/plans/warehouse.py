@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import action_kind, id_list
 from shoplens.functions.timecols import parse_utc_seconds
-from shoplens.plans.offline import read_current, replace_table
+from shoplens.plans.offline import has_current, read_current, replace_table
 from shoplens.schemas import CITY_INFO, PRODUCT_INFO, TYPED_ACTION, USER_INFO
 from shoplens.sources.tables import bind_schema
 
@@ -75,25 +76,52 @@ def read_typed(spark, table_dir: str) -> DataFrame:
     return bind_schema(read_current(spark, table_dir), TYPED_ACTION)
 
 
-def reload_days(raw: DataFrame, days, table_dir: str) -> DataFrame:
-    """Rebuild just the ``date`` partitions listed in ``days`` from the raw rows.
+def read_days(spark, table_dir: str) -> DataFrame:
+    """The live rows of a typed table written by ``write_days``."""
+    live = read_current(spark, os.path.join(table_dir, "days")).collect()  # one row per day
+    folders = [os.path.join(table_dir, f"load={r.load}", f"date={r.date}") for r in live]
+    if not folders:
+        return spark.createDataFrame([], TYPED_ACTION)
+    return bind_schema(spark.read.option("basePath", table_dir).parquet(*folders), TYPED_ACTION)
 
-    ``table_dir`` is a plain partitioned table (``date=...`` folders).  Spark's
-    dynamic partition overwrite stages the new partitions and swaps each in
-    as a whole, so other days stay untouched and an interrupted reload leaves
-    each partition old or new.  Rows for other days are never read back.
-    """
-    days = [str(d) for d in days]
-    chosen = raw.where(F.col("date").isin(days))
-    typed = typed_actions(chosen)
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(table_dir))
-    return bind_schema(raw.sparkSession.read.parquet(table_dir), TYPED_ACTION)
 
+def write_days(typed: DataFrame, table_dir: str, days=None) -> DataFrame:
+    """Replace the load days ``days`` of a typed table (all if None) with the rows of ``typed``.
 
-def write_partitioned(df: DataFrame, table_dir: str) -> None:
-    """Write a typed action DataFrame as a plain date-partitioned table."""
-    df.write.mode("overwrite").partitionBy("date").parquet(table_dir)
+    The rows go to a folder of their own; then a small table that names the live
+    folder of each day is swapped as a whole.  Readers see all chosen days old or
+    all new, other days keep their files, and a chosen day without rows is gone.
+    Superseded folders stay for readers that still use them.
+    """
+    spark = typed.sparkSession
+    load = f"v-{uuid.uuid4().hex}"
+    folder = os.path.join(table_dir, f"load={load}")
+    typed.hint("rebalance", "date").write.partitionBy("date").parquet(folder)
+    written = (spark.read.schema(TYPED_ACTION).parquet(folder).select(F.col("date").cast("string")).distinct()
+               .withColumn("load", F.lit(load)))
+    live = os.path.join(table_dir, "days")
+    if days is not None and has_current(spark, live):
+        others = read_current(spark, live).where(~F.col("date").isin([str(d) for d in days]))
+        written = others.select("date", "load").unionByName(written)
+    replace_table(written.coalesce(1), live)
+    return read_days(spark, table_dir)
+
+
+def reload_days(raw: DataFrame, days, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Rebuild just the load days ``days`` of a typed table from the raw rows.
+
+    Rows of these days whose time does not parse go to the quarantine in place
+    of the days' earlier ones, as do all rows whose date does not parse.
+    """
+    days = [str(d) for d in days]
+    spark = raw.sparkSession
+    chosen = F.col("date").isin(days)
+    undated = F.try_to_date("date", "yyyy-MM-dd").isNull()
+    bad = quarantined_actions(raw.where(chosen | undated))
+    if has_current(spark, quarantine_dir):
+        bad = read_current(spark, quarantine_dir).where(~(chosen | undated)).unionByName(bad)
+    replace_table(bad, quarantine_dir)
+    return write_days(typed_actions(raw.where(chosen)), table_dir, days)
 
 
 def clean_actions(raw: DataFrame) -> DataFrame:

@@ -98,11 +98,18 @@ def test_typed_load_round_trip(spark):
     assert typed.count() == raw.select("action_seq").distinct().count() - \
         warehouse.quarantined_actions(raw).select("action_seq").distinct().count()
     assert typed.where(F.col("click_category_id") == -1).count() == 0
-    days = [r[0] for r in raw.select("date").distinct().limit(2).collect()]
-    table = f"{root}/plain"
-    warehouse.write_partitioned(warehouse.typed_actions(raw.where(~F.col("date").isin(days))), table)
-    reloaded = warehouse.reload_days(raw, days, table)
-    assert rows_of_spark(reloaded) == rows_of_spark(warehouse.typed_actions(raw))
+    days = sorted(r[0] for r in warehouse.clean_actions(raw).select("date").distinct().collect())[:2]
+    # made-up leftovers: half of the chosen days' rows, and a day that the log no longer has
+    old = warehouse.typed_actions(raw)
+    gone = old.where(F.col("date") == days[0]).withColumn("date", F.lit("1999-01-01").cast("date"))
+    stale = old.where("action_seq % 2 = 0 or not date in ({})".format(", ".join(f"date'{d}'" for d in days if d)))
+    warehouse.write_days(stale.unionByName(gone), f"{root}/days")
+    # a made-up row of a chosen day whose time is no time
+    broken = raw.limit(1).withColumn("date", F.lit(days[0])).withColumn("action_time", F.lit("noon"))
+    for _ in range(2):
+        reloaded = warehouse.reload_days(raw.unionByName(broken), [*days, "1999-01-01"], f"{root}/days", f"{root}/bad")
+        assert rows_of_spark(reloaded) == rows_of_spark(old)
+        assert offline.read_current(spark, f"{root}/bad").where("action_time = 'noon'").count() == 1
 
 
 def test_sketch_error_bounds(spark):
