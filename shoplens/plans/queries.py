@@ -2,7 +2,9 @@
 
 These read the raw tables with ``shoplens.sources.tables`` and hand them to
 the operators, with the report defaults (open cohort, top 10 / top 3, a ban
-threshold of 100).  They return lazy DataFrames; nothing is collected.
+threshold of 100).  Reports on a cohort take ``start_date``, ``end_date``,
+``start_age`` and ``end_age``, both ends included; reports on accepted ad clicks
+take ``ban_threshold``.
 """
 
 from __future__ import annotations
@@ -29,9 +31,12 @@ def category_action_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     return act.category_action_explode(tables.actions(spark, base_dir))
 
 
-def user_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_cohort(spark: SparkSession, base_dir: str, start_date=None, end_date=None,
+                start_age=None, end_age=None) -> DataFrame:
     """The actions of the open cohort: every action of a user with a profile row."""
-    return cohort.user_cohort(tables.actions(spark, base_dir), tables.users(spark, base_dir))
+    return cohort.user_cohort(
+        tables.actions(spark, base_dir), tables.users(spark, base_dir),
+        start_date=start_date, end_date=end_date, start_age=start_age, end_age=end_age)
 
 
 # ---- category reports -----------------------------------------------------------
@@ -41,15 +46,20 @@ def category_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return categories.category_action_counts(tables.actions(spark, base_dir))
 
 
-def top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_categories(spark: SparkSession, base_dir: str, start_date=None, end_date=None,
+                   start_age=None, end_age=None) -> DataFrame:
     """The ten categories with most clicks, then orders, then payments."""
-    return categories.top_categories(tables.actions(spark, base_dir), tables.users(spark, base_dir))
+    return categories.top_categories(
+        tables.actions(spark, base_dir), tables.users(spark, base_dir),
+        start_date=start_date, end_date=end_date, start_age=start_age, end_age=end_age)
 
 
-def top_sessions_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_sessions_per_category(spark: SparkSession, base_dir: str, start_date=None, end_date=None,
+                              start_age=None, end_age=None) -> DataFrame:
     """For each top-ten category, the ten sessions that clicked it most."""
-    return categories.top_sessions_per_category(tables.actions(spark, base_dir),
-                                                tables.users(spark, base_dir))
+    return categories.top_sessions_per_category(
+        tables.actions(spark, base_dir), tables.users(spark, base_dir),
+        start_date=start_date, end_date=end_date, start_age=start_age, end_age=end_age)
 
 
 def category_session_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,9 +135,12 @@ def frequent_page_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.frequent_page_trigrams(tables.actions(spark, base_dir))
 
 
-def page_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Single-hop conversion of each step of the default page flow 1..7."""
-    return sequences.page_conversion(tables.actions(spark, base_dir), tables.users(spark, base_dir))
+def page_conversion(spark: SparkSession, base_dir: str, page_flow=sequences.DEFAULT_FLOW, start_date=None,
+                    end_date=None, start_age=None, end_age=None) -> DataFrame:
+    """Single-hop conversion of each step of a page flow, by default pages 1 to 7."""
+    return sequences.page_conversion(
+        tables.actions(spark, base_dir), tables.users(spark, base_dir), flow=page_flow,
+        start_date=start_date, end_date=end_date, start_age=start_age, end_age=end_age)
 
 
 # ---- ad clicks ------------------------------------------------------------------
@@ -136,12 +149,12 @@ def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.decode_clicks(tables.ads_log(spark, base_dir))
 
 
-def _accepted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ads.accepted_clicks(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
+def _accepted(spark: SparkSession, base_dir: str, ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
+    return ads.accepted_clicks(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir), ban_threshold)
 
 
-def _city_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ads.daily_city_ad_clicks(_accepted(spark, base_dir))
+def _city_totals(spark: SparkSession, base_dir: str, ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
+    return ads.daily_city_ad_clicks(_accepted(spark, base_dir, ban_threshold))
 
 
 def ads_log_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,9 +172,10 @@ def blacklist_stream_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.drop_listed_users(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
 
 
-def ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+def ad_click_blacklist(spark: SparkSession, base_dir: str,
+                       ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
     """Users the click stream bans at 100 clicks on one ad in one day."""
-    return ads.detect_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir))
+    return ads.detect_bans(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir), ban_threshold)
 
 
 def blacklist_state_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,14 +184,16 @@ def blacklist_state_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.blacklist_state(seed, ads.detect_bans(_clicks(spark, base_dir), seed))
 
 
-def accepted_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+def accepted_ad_clicks(spark: SparkSession, base_dir: str,
+                       ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
     """Clicks that pass the seed list and the stream's own bans."""
-    return _accepted(spark, base_dir)
+    return _accepted(spark, base_dir, ban_threshold)
 
 
-def daily_city_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_city_ad_clicks(spark: SparkSession, base_dir: str,
+                         ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
     """Accepted clicks per day, area, city and ad."""
-    return _city_totals(spark, base_dir)
+    return _city_totals(spark, base_dir, ban_threshold)
 
 
 def user_day_ad_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,9 +206,10 @@ def daily_area_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.daily_area_ad_clicks(_city_totals(spark, base_dir))
 
 
-def daily_area_top_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_area_top_ads(spark: SparkSession, base_dir: str,
+                       ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
     """The three most clicked ads per day and area."""
-    return ads.daily_area_top_ads(_city_totals(spark, base_dir))
+    return ads.daily_area_top_ads(_city_totals(spark, base_dir, ban_threshold))
 
 
 def daily_area_top_ads_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,9 +232,10 @@ def ad_minute_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.ad_minute_clicks(_accepted(spark, base_dir))
 
 
-def last_hour_ad_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def last_hour_ad_trend(spark: SparkSession, base_dir: str,
+                       ban_threshold: int = ads.BAN_THRESHOLD, trend_end=None) -> DataFrame:
     """Accepted clicks per ad and minute in the hour before the newest pane's end."""
-    return ads.last_hour_ad_trend(_accepted(spark, base_dir))
+    return ads.last_hour_ad_trend(_accepted(spark, base_dir, ban_threshold), end=trend_end)
 
 
 def ad_minute_series(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -239,3 +239,15 @@ def test_recommendations_with_wide_ids(spark):
     seen = learning.user_product_affinity(actions).select("user_id", "product_id")
     assert recs.join(seen, ["user_id", "product_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
+
+
+def test_session_features_stop_at_the_first_payment(spark):
+    # a made-up session: two clicks, a payment, another click
+    one = tables.actions(spark, BASE).where("click_category_id != -1").limit(1).drop("action_seq", "action_time", "page_id")
+    steps = spark.createDataFrame([(i, f"2026-05-01 10:00:0{i}", i) for i in range(4)],
+                                  "action_seq long, action_time string, page_id long")
+    pays = F.col("action_seq") == 2
+    rows = (one.crossJoin(steps).withColumn("pay_category_ids", F.when(pays, "5"))
+            .withColumn("click_category_id", F.when(pays, -1).otherwise(F.col("click_category_id"))))
+    got = learning.session_features(rows, tables.users(spark, BASE)).collect()
+    assert [(r.label, r.clicks, r.pages, r.duration_s) for r in got] == [(1, 2, 2, 1)]
