@@ -59,11 +59,16 @@ def test_tasks_equal_single_cohorts(spark):
     reports = tasks.all_task_reports(actions, users, parsed)
     cats = reports["categories"].collect()
     conv = reports["conversion"].collect()
+    sessions = reports["sessions"].collect()
+    assert sessions
     for t in parsed.where("valid").collect():
         bounds = dict(start_date=t.start_date, end_date=t.end_date, start_age=t.start_age, end_age=t.end_age)
         want = sorted(tuple(r) for r in categories.top_categories(actions, users, **bounds).collect())
         got = sorted(tuple(r)[1:] for r in cats if r.task_id == t.task_id)
         assert got == want, t.task_id
+        want = {(r.category_id, r.session_id, r.click_count)
+                for r in categories.top_sessions_per_category(actions, users, **bounds).collect()}
+        assert {(r.category_id, r.session_id, r.click_count) for r in sessions if r.task_id == t.task_id} == want
         want = sorted(tuple(r) for r in sequences.page_conversion(actions, users, flow=t.page_flow,
                                                                    **bounds).collect())
         assert sorted(tuple(r)[1:] for r in conv if r.task_id == t.task_id) == want, t.task_id
