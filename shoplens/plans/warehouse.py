@@ -17,12 +17,17 @@ from shoplens.sources.tables import bind_schema
 LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
 
+def load_day():
+    """The load day as a date; null unless the text is exactly ``yyyy-MM-dd``."""
+    return F.when(F.length("date") == 10, F.try_to_date("date", "yyyy-MM-dd"))
+
+
 def _typed_columns():
     click_cat = F.when(F.col("click_category_id") != -1, F.col("click_category_id"))
     click_prod = F.when(F.col("click_product_id") != -1, F.col("click_product_id"))
     return {
         "action_seq": F.col("action_seq"),
-        "date": F.try_to_date("date", "yyyy-MM-dd"),
+        "date": load_day(),
         "user_id": F.col("user_id"),
         "session_id": F.col("session_id"),
         "page_id": F.col("page_id"),
@@ -54,9 +59,19 @@ def typed_actions(raw: DataFrame) -> DataFrame:
 
 def quarantined_actions(raw: DataFrame) -> DataFrame:
     """Raw rows whose date or action time does not parse, as they arrived."""
-    date_ok = F.try_to_date("date", "yyyy-MM-dd").isNotNull()
-    time_ok = parse_utc_seconds("action_time").isNotNull()
-    return raw.distinct().where(~(date_ok & time_ok))
+    return raw.distinct().where(load_day().isNull() | parse_utc_seconds("action_time").isNull())
+
+
+def quarantine_days(raw: DataFrame, days, quarantine_dir: str) -> None:
+    """Replace the quarantined rows of the load days ``days`` (all if None), and those without a valid day."""
+    bad = quarantined_actions(raw)
+    if days is not None:
+        spark = raw.sparkSession
+        chosen = load_day().isNull() | F.col("date").isin([str(d) for d in days])
+        bad = bad.where(chosen)
+        if has_current(spark, quarantine_dir):
+            bad = read_current(spark, quarantine_dir).where(~chosen).unionByName(bad)
+    replace_table(bad, quarantine_dir)
 
 
 def load_actions(raw: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -113,32 +128,26 @@ def reload_days(raw: DataFrame, days, table_dir: str, quarantine_dir: str) -> Da
     Rows of these days whose time does not parse go to the quarantine in place
     of the days' earlier ones, as do all rows whose date does not parse.
     """
-    days = [str(d) for d in days]
-    spark = raw.sparkSession
-    chosen = F.col("date").isin(days)
-    undated = F.try_to_date("date", "yyyy-MM-dd").isNull()
-    bad = quarantined_actions(raw.where(chosen | undated))
-    if has_current(spark, quarantine_dir):
-        bad = read_current(spark, quarantine_dir).where(~(chosen | undated)).unionByName(bad)
-    replace_table(bad, quarantine_dir)
-    return write_days(typed_actions(raw.where(chosen)), table_dir, days)
+    quarantine_days(raw, days, quarantine_dir)
+    chosen = raw.where(F.col("date").isin([str(d) for d in days]))
+    return write_days(typed_actions(chosen), table_dir, days)
 
 
 def clean_actions(raw: DataFrame) -> DataFrame:
     """Distinct raw actions whose date and action time parse, raw columns kept."""
-    date_ok = F.try_to_date("date", "yyyy-MM-dd").isNotNull() & (F.length("date") == 10)
-    time_ok = parse_utc_seconds("action_time").isNotNull()
-    return raw.distinct().where(date_ok & time_ok)
+    return raw.distinct().where(load_day().isNotNull() & parse_utc_seconds("action_time").isNotNull())
 
 
-def write_clean_days(raw: DataFrame, table_dir: str, days=None) -> None:
+def write_clean_days(raw: DataFrame, table_dir: str, quarantine_dir: str, days=None) -> None:
     """Write (or rewrite the given load days of) the clean action table.
 
     The clean table keeps the raw columns, holds each action once and is
     partitioned by load day, so reports read it without a de-duplication
     shuffle and cohort date bounds prune partitions.  Days are replaced with
-    dynamic partition overwrite.
+    dynamic partition overwrite.  Rows whose date or time does not parse go to
+    the quarantine.
     """
+    quarantine_days(raw, days, quarantine_dir)
     rows = raw if days is None else raw.where(F.col("date").isin([str(d) for d in days]))
     (clean_actions(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(table_dir))

@@ -223,7 +223,7 @@ def test_clean_table_skips_dedupe_and_prunes_days(spark):
     base = sf_dir("odd")
     raw, users = tables.actions(spark, base), tables.users(spark, base)
     out = tempfile.mkdtemp(prefix="clean-")
-    warehouse.write_clean_days(raw, out)
+    warehouse.write_clean_days(raw, out, f"{out}-quarantine")
     clean = tables.clean_actions(spark, out)
     bounds = dict(start_date="2026-05-03", end_date="2026-05-20", start_age=20, end_age=50)
     assert rows_of_spark(categories.top_categories(clean, users, **bounds)) == \
