@@ -134,16 +134,27 @@ class Segment:
         return np.concatenate([r for r, _ in found]), np.concatenate([b for _, b in found])
 
     def near(self, terms: np.ndarray, span: int) -> np.ndarray:
-        """Documents where all terms, rarest first, stand within ``span`` words."""
-        spots = self.postings[terms[0]]
-        low = high = spots
-        for term in terms[1:]:
-            there = self.postings[term]
-            after = np.minimum(np.searchsorted(there, spots), len(there) - 1)
-            before = np.maximum(after - 1, 0)
-            closest = np.where(np.abs(there[after] - spots) < np.abs(there[before] - spots), there[after], there[before])
-            low, high = np.minimum(low, closest), np.maximum(high, closest)
-        return np.unique(self.document(low[(high - low < span) & (self.document(low) == self.document(high))]))
+        """Documents where all terms stand within ``span`` words.
+
+        The smallest such stretch ends at a position of some term, so from each
+        position the last one of every term up to there is looked up.
+        """
+        lists = [self.postings[t] for t in terms]
+        # Only documents with every term can match; the rarest term leaves few.
+        inside = np.unique(self.document(lists[0]))
+        for there in lists[1:]:
+            inside = inside[np.searchsorted(there, self.first[inside]) < np.searchsorted(there, self.first[inside + 1])]
+        if not len(inside):
+            return inside
+        lists = [gather_runs(there, low, np.searchsorted(there, self.first[inside + 1]) - low)
+                 for there in lists for low in [np.searchsorted(there, self.first[inside])]]
+        ends = np.concatenate(lists)
+        begins = ends
+        for there in lists:
+            last = np.searchsorted(there, ends, "right") - 1
+            begins = np.minimum(begins, np.where(last >= 0, there[last], -span))
+        document = self.document(ends)
+        return np.unique(document[(ends - begins < span) & (begins >= self.first[document])])
 
 
 MATCHES = "spans array<struct<start:int,end:int>>, items array<string>, near array<string>"
@@ -160,8 +171,8 @@ def search_block(index: DataFrame, items: list[tuple[str, str]], size: int) -> D
     rare = {}
     for i in np.unique(owners).tolist():
         terms = np.unique(runs[owners == i])
-        terms = terms[terms >= 0]
-        if len(terms) >= NEAR_TERMS and frequency[terms].all():
+        terms = terms[(terms >= 0) & (frequency[terms] > 0)]
+        if len(terms) >= NEAR_TERMS:
             rare[i] = terms[np.argsort(frequency[terms], kind="stable")[:NEAR_TERMS]]
     names = np.array([i for i, _ in items] + [""], object)
     shared = index.sparkSession.sparkContext.broadcast((vocabulary, runs, owners, rare, names))
