@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bestfit_packing, grammar_store, kneser_ney, positional_index, rule_forest, secret_scan,
-                          token_counts, virtual_slots, weighted_minhash)
+from shoplens.llm import (bestfit_packing, grammar_store, kneser_ney, positional_index, prefix_bpe, rule_forest,
+                          secret_scan, token_counts, virtual_slots, weighted_minhash)
 from shoplens.session import work_dir
 from shoplens.sources.tables import table_path
 
@@ -91,3 +91,11 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of equal and similar texts that each document belongs to, and which one stays."""
     rows = weighted_minhash.numbered(table(spark, base_dir, "documents").select("doc_id", "text"))
     return weighted_minhash.near_duplicates(rows).drop("row")
+
+
+def round_trip_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ids of every document by its prefixes' last tokens, and the text they decode to, as digests."""
+    path = tokenizer("byte_bpe_50k.json")
+    decoded = prefix_bpe.decode(prefix_bpe.encode(table(spark, base_dir, "documents"), path), path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

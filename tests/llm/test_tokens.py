@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shoplens.llm import bestfit_packing, grammar_store, token_counts
+from shoplens.llm import bestfit_packing, grammar_store, prefix_bpe, token_counts
 from shoplens.llm.encoding import encoder, tokenizer_json
 from shoplens.llm.textarrays import text_bytes
 
@@ -26,8 +27,13 @@ def path(kind: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], FILES[kind])
 
 
+@cache
+def library(kind: str) -> Tokenizer:
+    return Tokenizer.from_file(path(kind))
+
+
 def ids_of(kind: str, text: str | None) -> list[int]:
-    return Tokenizer.from_file(path(kind)).encode(text or "", add_special_tokens=False).ids
+    return library(kind).encode(text or "", add_special_tokens=False).ids
 
 
 def documents(spark, texts=TEXTS):
@@ -116,3 +122,28 @@ def test_grammar_expands_to_the_same_ids(ids):
     back = [x for s in symbols.astype(int) for x in flat[starts[s]:starts[s] + lengths[s]]]
     assert back == ids
     assert len(ids) < 500 or len(symbols) < len(ids) / 2
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.sampled_from("ab Zé.,'!1\n\t|<>  ſK中") | st.characters(exclude_categories=["Cs"]), max_size=30), max_size=4))
+def test_ids_by_prefixes_equal_the_librarys(texts):
+    import pyarrow as pa
+    ids, bounds = prefix_bpe.prefix_encoder(tokenizer_json(path("byte"))).encode(*text_bytes(pa.array(texts, pa.string())))
+    for i, text in enumerate(texts):
+        assert ids[bounds[i]:bounds[i + 1]].tolist() == ids_of("byte", text)
+
+
+def test_ids_by_prefixes_decode_to_the_text(spark):
+    rows, docs = documents(spark)
+    encoded = prefix_bpe.encode(docs, path("byte"))
+    got = prefix_bpe.decode(encoded, path("byte")).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, bytes(r.ids), r.text) for r in got) == sorted(
+        (str(i), len(ids := ids_of("byte", t)), np.array(ids, "<u4").tobytes(), t or "") for i, t, _ in rows)
+    assert prefix_bpe.decode(prefix_bpe.encode(docs.limit(0), path("byte")), path("byte")).count() == 0
+
+
+def test_decoding_ids_that_are_no_text(spark):
+    cut = ids_of("byte", "中")[:1]
+    rows = [(1, np.array(cut + [50256, 11], "<u4").tobytes()), (2, None), (3, np.array([4_000_000], "<u4").tobytes())]
+    got = prefix_bpe.decode(spark.createDataFrame(rows, "id int, ids binary"), path("byte")).collect()
+    assert {r.id: r.text for r in got} == {1: library("byte").decode(cut + [50256, 11], skip_special_tokens=False), 2: "", 3: ""}
