@@ -14,8 +14,11 @@ Other white space stays inside a piece, and the tokenizer decides.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Callable
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -46,6 +49,9 @@ BYTE_LETTERS = {b: chr(b) for b in PRINTABLE} | {
     b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 IN_BYTES = {chr(c): "".join(BYTE_LETTERS[b] for b in chr(c).encode()) for c in range(0x180)}.__getitem__
 
+# How a byte-level tokenizer splits text into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _READY: dict[tuple[str, str], PieceEncoder] = {}
 
 
@@ -64,6 +70,18 @@ def encoder(definition: str, kind: str) -> PieceEncoder:
     return _READY[key]
 
 
+def by_rank(definition: str) -> Callable[[str], list[int]] | None:
+    """A quicker encoder of ordinary text, for vocabularies whose ids follow the order of their merges."""
+    import tiktoken
+    model = json.loads(definition)["model"]
+    made = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if made != list(range(256, 256 + len(made))):
+        return None
+    letter_bytes = {letter: b for b, letter in BYTE_LETTERS.items()}
+    ranks = {bytes(map(letter_bytes.get, token)): i for token, i in model["vocab"].items() if i < 256 + len(made)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class PieceEncoder:
     def __init__(self, definition: str, kind: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -74,11 +92,16 @@ class PieceEncoder:
         self.kind = kind
         self.model = self.tokenizer.model
         self.plain, self.part = PLAIN[kind], PART[kind]
+        self.definition = definition
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts, self.lengths, self.seen = (np.zeros(1 << 16, np.int64) for _ in range(3))
         self.used = self.filled = 0
 
+    @cached_property
+    def quick(self) -> Callable[[str], list[int]] | None:
+        return by_rank(self.definition) if self.kind == "byte" else None
+
     def _forget(self):
         """Keep the half of the pieces that the most slices had, and no ids of others."""
         pieces, places = list(self.known), np.fromiter(self.known.values(), np.int64, len(self.known))
@@ -98,6 +121,8 @@ class PieceEncoder:
         which is several times faster.
         """
         if self.plain.fullmatch(piece):
+            if self.quick:
+                return self.quick(piece)
             merge = self.model.tokenize
             if self.kind == "word":
                 piece = piece.lower()

@@ -36,9 +36,10 @@ NARROW = 1 << 16
 
 
 def compress(ids: np.ndarray, first_new: int, passes: int = PASSES,
-             least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols and the pair behind each new symbol, numbered from ``first_new``."""
+             least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols, the pair behind each new symbol, numbered from ``first_new``, and how many ids each of these stands for."""
     symbols, pairs, new = ids.astype(np.uint64), [], first_new
+    lengths = np.ones(first_new, np.int64)
     for _ in range(passes):
         if len(symbols) < 2:
             break
@@ -66,21 +67,28 @@ def compress(ids: np.ndarray, first_new: int, passes: int = PASSES,
         gone = np.ones(len(symbols), bool)
         gone[at[free] + 1] = False
         symbols = symbols[gone]
-        pairs.append(coded.dictionary.to_numpy(zero_copy_only=False)[chosen])
+        keys = coded.dictionary.to_numpy(zero_copy_only=False)[chosen]
+        pairs.append(np.stack([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)], 1).astype("<u4"))
+        lengths = np.concatenate([lengths, lengths[pairs[-1]].sum(1)])
         new += len(chosen)
-    keys = np.concatenate(pairs) if pairs else np.zeros(0, np.uint64)
-    return symbols, np.stack([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)], 1).astype("<u4")
+    return symbols, np.concatenate([np.zeros((0, 2), "<u4"), *pairs]), lengths[first_new:]
 
 
 def expansions(pairs: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What each symbol stands for: the ids of all in a row, and each one's start and length."""
-    behind: list[np.ndarray] = []
-    plain = np.arange(first_new, dtype=np.uint32)
-    for left, right in pairs.tolist():
-        behind.append(np.concatenate([plain[s:s + 1] if s < first_new else behind[s - first_new]
-                                      for s in (left, right)]))
-    lengths = np.concatenate([np.ones(first_new, np.int64), np.array([len(b) for b in behind], np.int64)])
-    return np.concatenate([plain, *behind]), np.cumsum(lengths) - lengths, lengths
+    flat = np.arange(first_new, dtype=np.uint32)
+    starts, lengths = np.arange(first_new), np.ones(first_new, np.int64)
+    highest, done = pairs.max(1, initial=0), 0
+    while done < len(pairs):
+        # As many as rest on what is known; symbols of one pass never rest on each other.
+        ready = len(pairs) if (highest[done:] < len(lengths)).all() else done + int(np.argmax(highest[done:] >= len(lengths)))
+        both = pairs[done:ready].ravel()
+        more = lengths[both].reshape(-1, 2).sum(1)
+        starts = np.concatenate([starts, len(flat) + np.cumsum(more) - more])
+        flat = np.concatenate([flat, gather_runs(flat, starts[both], lengths[both])])
+        lengths = np.concatenate([lengths, more])
+        done = ready
+    return flat, starts, lengths
 
 
 def write_store(docs: DataFrame, path: str, tokenizer_path: str, kind: str = "byte", end_id: int = END_ID) -> None:
@@ -96,14 +104,13 @@ def write_store(docs: DataFrame, path: str, tokenizer_path: str, kind: str = "by
         first_new = ready.tokenizer.get_vocab_size()
         for shard, batch in enumerate(slices(batches, "text", SHARD_BYTES)):
             ids, bounds = ready.encode(*text_bytes(batch.column("text")))
-            symbols, pairs = compress(np.insert(ids, bounds[1:], end_id), first_new)
+            symbols, pairs, lengths = compress(np.insert(ids, bounds[1:], end_id), first_new)
             wide = first_new + len(pairs) > NARROW
-            _, _, lengths = expansions(pairs, first_new)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([first_new], pa.int32()),
                  pa.array([wide]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(batch.column("doc_id").type)),
                  pa.array([np.diff(bounds) + 1], pa.list_(pa.int64())), pa.array([pairs.tobytes()], pa.binary()),
-                 pa.array([lengths[first_new:].astype("<u4").tobytes()], pa.binary()),
+                 pa.array([lengths.astype("<u4").tobytes()], pa.binary()),
                  pa.array([symbols.astype("<u4" if wide else "<u2").tobytes()], pa.binary())],
                 ["part", "shard", "first_new", "wide", "doc_ids", "doc_tokens", "pairs", "expansion", "symbols"])
 

@@ -117,8 +117,9 @@ def test_store_round_trip_and_random_access(spark, tmp_path):
 
 @pytest.mark.parametrize("ids", [[], [5], [7] * 1000, [1, 2, 3] * 300, list(range(100)) * 40])
 def test_grammar_expands_to_the_same_ids(ids):
-    symbols, pairs = grammar_store.compress(np.array(ids, np.uint32), 200)
+    symbols, pairs, stored = grammar_store.compress(np.array(ids, np.uint32), 200)
     flat, starts, lengths = grammar_store.expansions(pairs, 200)
+    assert lengths[200:].tolist() == stored.tolist()
     back = [x for s in symbols.astype(int) for x in flat[starts[s]:starts[s] + lengths[s]]]
     assert back == ids
     assert len(ids) < 500 or len(symbols) < len(ids) / 2
