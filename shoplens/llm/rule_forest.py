@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from shoplens.llm.textarrays import NOT_SPACE, cut, dense_codes, slices, split_words, sums_by_document, text_bytes
 from shoplens.llm.work import saved
 
-# The forest's own sample: each tree splits SAMPLE rows, drawn from POOL rows of all documents.
+# Each tree splits SAMPLE rows; as many as all trees need are drawn from all documents.
 TREES, SAMPLE, SEED = 200, 256, 7
-POOL = 20_000
 # A good document lost counts as much as this many bad ones kept.
-GOOD_WEIGHT = 40
+GOOD_WEIGHT = 10
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chars", "n_upper", "n_marks", "n_lines"]
 MARKS = np.isin(np.arange(256), list(b"!?.,:;-_=+/\\()[]{}\"'@^~`"))
-FEATURES = ["symbols", "duplicates", "repeats", "word_length", "upper", "marks"]
+FEATURES = ["symbols", "duplicates", "repeats", "word_length", "upper", "marks", "symbols_a_word", "no_letters"]
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
@@ -41,7 +40,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     line[1:] = data[:-1] == 10
     inside = data != 10
     lines = cut(data, bounds, inside, inside & line)
-    worded = np.fromiter((not s.isspace() if s.isascii() else bool(s.strip("\t\n\v\f\r ")) for s in lines.vocabulary.to_pylist()),
+    worded = np.fromiter((bool(s.strip("\t\n\v\f\r ")) for s in lines.vocabulary.to_pylist()),
                          bool, len(lines.vocabulary))[lines.codes] if len(lines.codes) else np.zeros(0, bool)
     document = lines.documents
     codes, _ = dense_codes(document * (len(lines.vocabulary) + 1) + lines.codes)
@@ -87,7 +86,9 @@ def features(stats: DataFrame) -> DataFrame:
     return stats.withColumns({
         "symbols": share("n_symbols", "word_chars"), "duplicates": share("n_dup_lines", "n_lines"),
         "repeats": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words"),
-        "upper": share("n_upper", "word_chars"), "marks": share("n_marks", "word_chars")})
+        "upper": share("n_upper", "word_chars"), "marks": share("n_marks", "word_chars"),
+        "symbols_a_word": share("n_symbols", "n_words"),
+        "no_letters": F.coalesce(F.try_divide(F.col("n_symbols") + F.col("n_marks"), F.col("word_chars")), F.lit(0.0)).cast("double")})
 
 
 def path_scale(n) -> np.ndarray:
@@ -161,8 +162,11 @@ def judge(docs: DataFrame, labels: DataFrame, trees: int = TREES, sample: int =
     """
     spark = docs.sparkSession
     stats = features(saved(document_statistics(docs), "rule_statistics"))
-    drawn = (stats.filter("n_words > 0").select(*FEATURES).orderBy(F.xxhash64(F.lit(SEED), "doc_id", *FEATURES))
-             .limit(POOL).toArrow())
+    worded = stats.filter("n_words > 0").withColumn("draw", F.xxhash64(F.lit(SEED), "doc_id", *FEATURES))
+    # Few more than needed take part in the sort.
+    share = min(1.0, 1.2 * trees * sample / max(worded.count(), 1))
+    drawn = (worded.filter(F.abs(F.col("draw") / 2.0 ** 63) <= share).orderBy("draw").limit(trees * sample)
+             .select(*FEATURES).toArrow())
     drawn = np.stack([drawn[f].to_numpy() for f in FEATURES], 1)
     forest = spark.sparkContext.broadcast((grow_forest(drawn, trees, sample), min(sample, len(drawn))))
 
