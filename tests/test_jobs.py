@@ -219,6 +219,17 @@ def test_learning_jobs(spark):
     assert seg.count() == actions.select("user_id").distinct().count()
 
 
+def test_forecast_ignores_clicks_dated_after_their_arrival(spark):
+    # made-up clicks: two ads over a few hours, and one dated far in the future
+    hour = lambda h: f"2026-05-01 {h:02d}:10:00"
+    rows = [(ad, hour(h), hour(h)) for ad in (1, 2) for h in range(6, 20) for _ in range(ad * h % 5 + 1)]
+    make = lambda rows: (spark.createDataFrame(rows, "adid long, event_ts string, arrival_ts string")
+                         .withColumns({c: F.to_timestamp(c) for c in ("event_ts", "arrival_ts")}))
+    plain = rows_of_spark(learning.click_forecast(make(rows), 4))
+    assert [r[1].hour for r in plain] == [20, 20]
+    assert rows_of_spark(learning.click_forecast(make([*rows, (2, "9999-12-31 23:59:59", hour(9))]), 4)) == plain
+
+
 def test_clean_table_skips_dedupe_and_prunes_days(spark):
     base = sf_dir("odd")
     raw, users = tables.actions(spark, base), tables.users(spark, base)
