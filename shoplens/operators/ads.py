@@ -111,9 +111,12 @@ def drop_listed_users(clicks: DataFrame, ban_list: DataFrame) -> DataFrame:
     return kept.select(*clicks.columns)
 
 
-def crossing_times(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+def crossing_times(clicks: DataFrame, threshold: int = BAN_THRESHOLD, earlier: DataFrame | None = None) -> DataFrame:
     """Per (userid, day, adid) reaching ``threshold``: arrival of the threshold-th click.
 
+    ``earlier`` has a ``click_count`` of clicks that arrived before all of
+    ``clicks`` and count too.
+
     ``row_number() <= threshold`` is planned as a WindowGroupLimit, so each
     map task forwards at most ``threshold`` rows of a group: a flooding user's
     group never reaches one task whole.
@@ -122,7 +125,11 @@ def crossing_times(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFra
     ranked = (clicks.select("userid", "day", "adid", "arrival_ts")
               .withColumn("_n", F.row_number().over(w))
               .where(F.col("_n") <= threshold))
-    return ranked.where(F.col("_n") == threshold).drop("_n")
+    if earlier is None:
+        return ranked.where(F.col("_n") == threshold).drop("_n")
+    counted = ranked.join(earlier, ["userid", "day", "adid"], "left")
+    return (counted.where(F.col("_n") == threshold - F.coalesce("click_count", F.lit(0)))
+            .select("userid", "day", "adid", "arrival_ts"))
 
 
 def detect_bans(clicks: DataFrame, seed: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
@@ -234,19 +241,19 @@ def sliding_window_clicks(panes: DataFrame, window_ms: int = TREND_MS,
                           pane_ms: int = PANE_MS) -> DataFrame:
     """Clicks per ad in every window of ``window_ms`` sliding by ``pane_ms``.
 
-    Each pane (already aggregated) is copied to the ``window_ms / pane_ms``
-    windows holding it, then summed: the copies are made per pane, not per
-    click, and the sum is partially aggregated.
+    A pane adds its count to the first window that holds it and takes it away
+    after the last, so a running sum over these changes gives every window.
+    Stretches of windows between two changes are written out only at the end.
     """
-    slots = window_ms // pane_ms
-    starts = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
-    copies = panes.select("adid", "click_count", epoch_ms("pane_start").alias("_p"), starts.alias("_k"))
-    copies = copies.withColumn("window_start", F.timestamp_millis(F.col("_p") - F.col("_k") * pane_ms))
-    sums = (copies.groupBy("adid", "window_start")
-            .agg(F.sum("click_count").cast("bigint").alias("click_count")))
-    return sums.select("adid", "window_start",
-                       F.timestamp_millis(epoch_ms("window_start") + window_ms).alias("window_end"),
-                       "click_count")
+    enters = panes.select("adid", (epoch_ms("pane_start") - (window_ms - pane_ms)).alias("_at"), F.col("click_count").alias("_change"))
+    leaves = panes.select("adid", (epoch_ms("pane_start") + pane_ms).alias("_at"), (-F.col("click_count")).alias("_change"))
+    changes = enters.unionByName(leaves).groupBy("adid", "_at").agg(F.sum("_change").alias("_change"))
+    w = Window.partitionBy("adid").orderBy("_at")
+    stretches = changes.select("adid", "_at", F.sum("_change").over(w).cast("bigint").alias("click_count"), F.lead("_at").over(w).alias("_next"))
+    starts = F.explode(F.sequence(F.col("_at"), F.col("_next") - pane_ms, F.lit(pane_ms).cast("bigint")))
+    return (stretches.where(F.col("click_count") > 0).select("adid", "click_count", starts.alias("_s"))
+            .select("adid", F.timestamp_millis("_s").alias("window_start"),
+                    F.timestamp_millis(F.col("_s") + window_ms).alias("window_end"), "click_count"))
 
 
 def default_trend_end(panes: DataFrame, pane_ms: int = PANE_MS) -> Column:

@@ -55,6 +55,17 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     context.rename(tmp, target, options)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only ones that they wrote in this run."""
+    fs, target = _hadoop_fs(spark, path)
+    fs.delete(target, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    fs, target = _hadoop_fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(target)]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, target = _hadoop_fs(spark, path)
     if not fs.exists(target):

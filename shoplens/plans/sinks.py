@@ -8,13 +8,15 @@ the pointer; applying the same update id again is a no-op.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.plans.offline import read_text, write_text_atomically
+from shoplens.plans.offline import folder_names, read_text, remove_folder, write_text_atomically
 
 
 class VersionedTable:
@@ -22,12 +24,14 @@ class VersionedTable:
 
     The pointer file lists recent ``version batch`` pairs, newest last, so a
     batch run again after a crash can still read the version from before it.
+    Versions that fall off the list are removed if this object wrote them.
     """
 
     KEEP = 4
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
         self.spark, self.dir, self.schema = spark, os.path.join(root, name), schema
+        self.own: set[str] = set()
 
     def _history(self) -> list[tuple[str, int]]:
         text = read_text(self.spark, os.path.join(self.dir, "_CURRENT"))
@@ -63,10 +67,67 @@ class VersionedTable:
         version = f"v-{batch_id}-{os.urandom(6).hex()}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("errorifexists").parquet(os.path.join(self.dir, version))
+        self.own.add(version)
         history = [(v, b) for v, b in self._history() if b < batch_id][-(self.KEEP - 1):]
         history.append((version, batch_id))
         write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"),
                               " ".join(f"{v} {b}" for v, b in history))
+        for old in self.own - {v for v, _ in history}:
+            remove_folder(self.spark, os.path.join(self.dir, old))
+            self.own.remove(old)
+
+
+class DailyTable:
+    """A keyed table with a ``day`` column, of which an update rewrites only the days it touches.
+
+    Every day's rows lie in a folder of their own.  The pointer file names the
+    folder of each day for the last few updates, newest last, so readers see
+    an update whole or not at all, and a batch run again after a crash can
+    still read what was there before it.  Folders that no listed update names
+    are removed if this object wrote them.
+    """
+
+    KEEP = 4
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+        self.spark, self.dir, self.schema = spark, os.path.join(root, name), schema
+        self.own: set[str] = set()
+
+    def _history(self) -> list[dict]:
+        return json.loads(read_text(self.spark, os.path.join(self.dir, "_CURRENT")) or "[]")
+
+    def absorbed(self) -> int:
+        return max((update["batch"] for update in self._history()), default=-1)
+
+    def day_folders(self, before: int | None = None) -> dict[str, str]:
+        """The folder of each day, now or before an update."""
+        updates = [u for u in self._history() if before is None or u["batch"] < before]
+        return updates[-1]["days"] if updates else {}
+
+    def read(self, days: list[dt.date] | None = None, before: int | None = None) -> DataFrame:
+        """All rows, or those of some days."""
+        folders = self.day_folders(before)
+        wanted = folders if days is None else sorted({str(d) for d in days} & set(folders))
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(os.path.join(self.dir, folders[d]) for d in wanted))
+
+    def replace_days(self, df: DataFrame, days: list[dt.date], batch_id: int) -> None:
+        """Put the rows of ``df`` in place of all rows of ``days``, and record the update."""
+        version = f"v-{batch_id}-{os.urandom(6).hex()}"
+        # The day also stays in the files, so that a day's folder can be read alone.
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.col("day").alias("of"))
+         .repartition("of").write.partitionBy("of").parquet(os.path.join(self.dir, version)))
+        written = {n.removeprefix("of="): f"{version}/{n}"
+                   for n in folder_names(self.spark, os.path.join(self.dir, version)) if n.startswith("of=")}
+        self.own |= set(written.values())
+        history = [u for u in self._history() if u["batch"] < batch_id]
+        kept = {d: folder for d, folder in (history[-1]["days"] if history else {}).items() if d not in {str(d) for d in days}}
+        history = [*history[-(self.KEEP - 1):], {"batch": batch_id, "days": kept | written}]
+        write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"), json.dumps(history))
+        for old in self.own - {folder for u in history for folder in u["days"].values()}:
+            remove_folder(self.spark, os.path.join(self.dir, old))
+            self.own.remove(old)
 
 
 def merge_counts(stored: DataFrame, update: DataFrame, keys, count_col: str = "click_count") -> DataFrame:
@@ -79,11 +140,6 @@ def merge_counts(stored: DataFrame, update: DataFrame, keys, count_col: str = "c
     return both.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
 
 
-def replace_by_key(stored: DataFrame, update: DataFrame, keys) -> DataFrame:
-    """Rows of ``update`` replace stored rows with the same key; others stay."""
-    return stored.join(update.select(*keys), list(keys), "left_anti").unionByName(update)
-
-
 def upsert_counts(table: VersionedTable, update: DataFrame, keys, update_id: int,
                   count_col: str = "click_count") -> DataFrame:
     """Merge an update slice into a keyed count table once per ``update_id``."""
@@ -92,14 +148,6 @@ def upsert_counts(table: VersionedTable, update: DataFrame, keys, update_id: int
     return table.read()
 
 
-def replace_managed_table(df: DataFrame, name: str, partition_by=None) -> None:
-    """Drop and rewrite a catalog table with ``df`` (overwrite mode)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                properties: dict | None = None, max_partitions: int = 1) -> None:
     """Write a result DataFrame to a JDBC table.

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.plans.offline import remove_folder
+
 MARKER = "_marker"
 
 
@@ -25,6 +27,7 @@ class BatchLog:
         self.spark = spark
         self.path = os.path.join(root, name)
         self.schema = schema
+        self.own: set[int] = set()
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -41,6 +44,13 @@ class BatchLog:
         (data.unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
+        self.own.add(batch_id)
+
+    def remove_own(self, upto: int) -> None:
+        """Remove the batches up to ``upto`` that this object wrote."""
+        for batch_id in [b for b in self.own if b <= upto]:
+            remove_folder(self.spark, os.path.join(self.path, f"batch_id={batch_id}"))
+            self.own.remove(batch_id)
 
     def _all(self) -> DataFrame | None:
         if not self._exists():
@@ -50,9 +60,15 @@ class BatchLog:
                              T.StructField("batch_id", T.LongType())])
         return self.spark.read.schema(full).parquet(self.path)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Rows written by batches ``< batch_id``."""
-        return self.upto(batch_id - 1)
+    def between(self, after: int, before: int | None = None) -> DataFrame:
+        """Rows written by batches after ``after`` and before ``before``."""
+        df = self._all()
+        if df is None:
+            return self.spark.createDataFrame([], self.schema)
+        wanted = ~F.col(MARKER) & (F.col("batch_id") > after)
+        if before is not None:
+            wanted &= F.col("batch_id") < before
+        return df.where(wanted).select(*[f.name for f in self.schema.fields])
 
     def upto(self, batch_id: int | None = None) -> DataFrame:
         """Rows written by batches ``<= batch_id`` (all batches when None)."""

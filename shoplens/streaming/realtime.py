@@ -12,13 +12,20 @@ in ``foreachBatch``:
    work out the ban again from all of that user's stored clicks;
 3. write this batch's changes (counters, bans, city totals, 20 s panes),
    taking back clicks that were counted before their user's ban was known;
-4. upsert the keyed daily totals, refresh the top ads of every touched
-   (day, area) from the full totals, and replace the hour-trend snapshot.
+4. rewrite the daily totals and top ads of the days that changed, and replace
+   the hour-trend snapshot.
 
 More clicks can only move a ban to an earlier time, so clicks after a ban are
 never needed again, and the results do not depend on how the topic is split
 into micro-batches or on the order in which its partitions are read.
 
+Every few batches the stored changes are folded into one state table.  Once
+every partition of the topic is past a second, nothing that arrives later can
+set or move a ban up to it: clicks of that time are then only kept as counts,
+and so are no 20 s panes that can't come into the trend's hour any more.  Folded
+changes and replaced versions are removed.  A job that does not know how many
+partitions its topic has keeps all clicks.
+
 Step 3 writes into ``BatchLog`` partitions of its own batch id and step 4
 versions each table with the batch id it has absorbed, so a batch that is
 run again after a crash neither loses nor double-counts anything.  Offsets
@@ -34,33 +41,35 @@ from pyspark.sql import types as T
 
 from shoplens.functions.timecols import MS_MINUTE, epoch_ms, truncate_ts
 from shoplens.operators import ads
-from shoplens.plans.sinks import VersionedTable
+from shoplens.plans.sinks import DailyTable, VersionedTable
 from shoplens.streaming.batchlog import BatchLog
 
 DELTA_KINDS = {
-    "rejects": ["kafka_partition", "kafka_offset", "arrival_ts", "raw_value", "reason"],
-    "offsets": ["kafka_partition", "max_offset"],
+    "offsets": ["kafka_partition", "max_offset", "arrival_ts"],
     "counters": ["userid", "day", "adid", "click_count"],
     "bans": ["userid", "arrival_ts", "day", "adid"],
     "clicks": ["userid", "arrival_ts", "day", "area", "city", "adid", "pane_start"],
     "city": ["day", "area", "city", "adid", "click_count"],
     "panes": ["adid", "pane_start", "click_count"],
+    "settled": ["pane_start"],
 }
+REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "raw_value", "reason"]
 
 # One delta table holds every kind of per-batch delta, so a batch writes once.
 DELTA_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
-    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
-    T.StructField("arrival_ts", T.TimestampType()), T.StructField("raw_value", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("max_offset", T.LongType()),
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("max_offset", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
     T.StructField("userid", T.LongType()),
     T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
     T.StructField("city", T.StringType()), T.StructField("adid", T.LongType()),
     T.StructField("pane_start", T.TimestampType()), T.StructField("click_count", T.LongType()),
 ])
 
-# Kinds whose running state is periodically folded into one snapshot.
-COMPACTED = ("offsets", "counters", "bans", "panes")
+REJECT_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()), T.StructField("raw_value", T.StringType()),
+    T.StructField("reason", T.StringType())])
 
 CITY_SCHEMA = T.StructType([f for f in DELTA_SCHEMA.fields if f.name in DELTA_KINDS["city"]])
 
@@ -73,24 +82,31 @@ def summed(changes: DataFrame, *keys: str) -> DataFrame:
             .where(F.col("click_count") != 0))
 
 
+def latest_offsets(offsets: DataFrame) -> DataFrame:
+    """How far each partition was read, by offset and by arrival."""
+    return offsets.groupBy("kafka_partition").agg(F.max("max_offset").alias("max_offset"), F.max("arrival_ts").alias("arrival_ts"))
+
+
 class AdClickJob:
     """State, outputs and per-batch logic of the ad-click stream."""
 
     def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame,
                  threshold: int = ads.BAN_THRESHOLD, trend_ms: int = ads.TREND_MS,
-                 fail_in_batch: int | None = None, compact_every: int = 4):
+                 fail_in_batch: int | None = None, compact_every: int = 4, topic_partitions: int | None = None):
         self.spark = spark
         self.out_dir = out_dir
         self.seed = seed.select("userid", "added_at")
         self.threshold = threshold
         self.trend_ms = trend_ms
         self.fail_in_batch = fail_in_batch
+        self.topic_partitions = topic_partitions
         self.deltas = BatchLog(spark, out_dir, "deltas", DELTA_SCHEMA)
+        self.reject_log = BatchLog(spark, out_dir, "rejects", REJECT_SCHEMA)
         # Running state folded up to some batch; reads take it plus later deltas.
         self.state = VersionedTable(spark, out_dir, "state", DELTA_SCHEMA)
         self.compact_every = compact_every
-        self.totals = VersionedTable(spark, out_dir, "daily_city_ad_clicks", CITY_SCHEMA)
-        self.top_ads = VersionedTable(spark, out_dir, "daily_area_top_ads", T.StructType([
+        self.totals = DailyTable(spark, out_dir, "daily_city_ad_clicks", CITY_SCHEMA)
+        self.top_ads = DailyTable(spark, out_dir, "daily_area_top_ads", T.StructType([
             T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
             T.StructField("adid", T.LongType()), T.StructField("click_count", T.LongType()),
             T.StructField("rank", T.IntegerType())]))
@@ -100,44 +116,48 @@ class AdClickJob:
 
     # -- per batch -------------------------------------------------------------
 
-    def _delta(self, kind: str, before: int | None = None, upto: int | None = None) -> DataFrame:
-        """State of ``kind`` from batches before ``before`` (or up to ``upto``; all if neither).
+    def _delta(self, kind: str, before: int | None = None) -> DataFrame:
+        """State of ``kind`` after all batches, or after those before ``before``.
 
-        Compactable kinds read the newest folded state older than the range
-        end plus only the deltas written after it, so the read does not grow
-        with the age of the stream.
+        Reads the newest folded state of that range and the changes written
+        after it, so the read does not grow with the age of the stream.
         """
-        end = before if before is not None else (upto + 1 if upto is not None else None)
-        start = -1
-        parts = []
-        if kind in COMPACTED and end is not None:
-            version, start = self.state.version_before(end)
-            if version is not None:
-                parts.append(self.state.read_before(end).where(F.col("kind") == kind)
-                             .select(*DELTA_KINDS[kind]))
-        rows = self.deltas.before(end) if end is not None else self.deltas.upto()
-        rows = rows.where((F.col("kind") == kind) & (F.col("batch_id") > start)) if start >= 0 \
-            else rows.where(F.col("kind") == kind)
-        parts.append(rows.select(*DELTA_KINDS[kind]))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        _, start = self.state.version_before(before if before is not None else self.state.absorbed() + 1)
+        folded = self.state.read_before(start + 1)
+        changes = self.deltas.between(start, before)
+        return (folded.unionByName(changes).where(F.col("kind") == kind).select(*DELTA_KINDS[kind]))
+
+    def _final_second(self, offsets: DataFrame):
+        """The second that every partition of the topic has reached; null if some partition wasn't seen."""
+        last = offsets.agg(F.min("arrival_ts").alias("second"), F.count(F.lit(1)).alias("seen")).first()
+        return last["second"].replace(microsecond=0) if self.topic_partitions and last["seen"] >= self.topic_partitions else None
 
     def _compact(self, b: int) -> None:
-        """Fold compactable state up to batch ``b`` into one new state version."""
-        folded = [
-            self._delta("offsets", upto=b).groupBy("kafka_partition")
-            .agg(F.max("max_offset").alias("max_offset")),
-            summed(self._delta("counters", upto=b), "userid", "day", "adid"),
-            ads.earliest_bans(self._delta("bans", upto=b)),
-            summed(self._delta("panes", upto=b), "adid", "pane_start"),
-        ]
+        """Fold all changes up to batch ``b`` into one new state version, and drop what can't matter again."""
+        _, before = self.state.version_before(b)
+        state = {kind: self._delta(kind, b + 1) for kind in DELTA_KINDS if kind != "city"}
+        state["offsets"] = latest_offsets(state["offsets"])
+        state["counters"] = summed(state["counters"], "userid", "day", "adid")
+        state["bans"] = ads.earliest_bans(state["bans"])
+        state["panes"] = summed(state["panes"], "adid", "pane_start")
+        state["clicks"] = ads.apply_bans(state["clicks"], state["bans"])
+        second = self._final_second(state["offsets"])
+        if second is not None:
+            final = state["clicks"].where(F.col("arrival_ts") < F.lit(second))
+            newest = final.select("pane_start").unionByName(state["settled"]).agg(F.max("pane_start").alias("pane_start")).first()[0]
+            if newest is not None:
+                # The trend's hour never ends before the pane after this one.
+                state["settled"] = self.spark.createDataFrame([(newest,)], "pane_start timestamp")
+                state["panes"] = state["panes"].where(
+                    epoch_ms("pane_start") >= epoch_ms(F.lit(newest)) + ads.PANE_MS - self.trend_ms)
+            state["clicks"] = state["clicks"].where(F.col("arrival_ts") >= F.lit(second))
         union = None
-        for kind, df in zip(("offsets", "counters", "bans", "panes"), folded):
+        for kind, df in state.items():
             d = self._as_delta(kind, df)
             union = d if union is None else union.unionByName(d)
         self.state.replace(union, b)
+        # If this batch is run again, it starts from the state before and the changes since.
+        self.deltas.remove_own(before)
 
     @staticmethod
     def _as_delta(kind: str, df: DataFrame) -> DataFrame:
@@ -146,8 +166,7 @@ class AdClickJob:
                            if f.name != "kind" else F.lit(kind).alias("kind") for f in DELTA_SCHEMA.fields])
 
     def _new_records(self, batch: DataFrame, b: int) -> DataFrame:
-        seen = (self._delta("offsets", before=b).groupBy("kafka_partition")
-                .agg(F.max("max_offset").alias("_seen")))
+        seen = latest_offsets(self._delta("offsets", before=b)).select("kafka_partition", F.col("max_offset").alias("_seen"))
         recs = ads.distinct_records(batch).join(seen, "kafka_partition", "left")
         return recs.where(F.col("_seen").isNull() | (F.col("kafka_offset") > F.col("_seen"))).drop("_seen")
 
@@ -169,7 +188,11 @@ class AdClickJob:
                 return clicks.withColumn("click_count", F.lit(1)), bans.limit(0)
             stored = ads.apply_bans(self._delta("clicks", before=b).join(users, "userid", "left_semi"), bans)
             known = stored.unionByName(clicks.join(users, "userid", "left_semi"))
-            moved = ads.earliest_bans(ads.crossing_times(known, self.threshold))
+            # Clicks that are stored only as counts arrived before all others.
+            keys = ["userid", "day", "adid"]
+            counts = self._delta("counters", before=b).join(users, "userid", "left_semi")
+            listed = ads.user_day_ad_click_counts(stored).withColumn("click_count", -F.col("click_count"))
+            moved = ads.earliest_bans(ads.crossing_times(known, self.threshold, summed(counts.unionByName(listed), *keys)))
             counted = ads.apply_bans(clicks, moved).withColumn("click_count", F.lit(1))
             taken_back = ads.clicks_after_ban(stored, moved).withColumn("click_count", F.lit(-1))
             return counted.unionByName(taken_back), moved
@@ -194,8 +217,8 @@ class AdClickJob:
             # instead of each recomputing decode, bans and acceptance.
             changes.count()
             parts = {
-                "rejects": ads.rejected_records(parsed),
-                "offsets": parsed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset")),
+                "offsets": parsed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"),
+                                                                 F.max("arrival_ts").alias("arrival_ts")),
                 "bans": bans,
                 "clicks": changes.where(F.col("click_count") > 0).drop("click_count"),
                 "counters": summed(changes, "userid", "day", "adid"),
@@ -206,6 +229,7 @@ class AdClickJob:
             for kind, df in parts.items():
                 d = self._as_delta(kind, df)
                 union = d if union is None else union.unionByName(d)
+            self.reject_log.write(ads.rejected_records(parsed), b)
             self.deltas.write(union, b)
             self._check_fault(b, "after_deltas")
             self._refresh(b)
@@ -217,16 +241,13 @@ class AdClickJob:
 
     def _refresh(self, b: int) -> None:
         delta = self.deltas.only(b).where(F.col("kind") == "city").select(*TOTAL_KEYS, "click_count")
+        days = [r[0] for r in delta.select("day").distinct().collect()]
         if self.totals.absorbed() < b:
-            self.totals.replace(summed(self.totals.read().unionByName(delta), *TOTAL_KEYS), b)
-        totals = self.totals.read()
+            self.totals.replace_days(summed(self.totals.read(days).unionByName(delta), *TOTAL_KEYS), days, b)
         if self.top_ads.absorbed() < b:
-            touched = delta.select("day", "area").distinct()
-            fresh_top = ads.daily_area_top_ads(totals.join(touched, ["day", "area"], "left_semi"))
-            kept = self.top_ads.read().join(touched, ["day", "area"], "left_anti")
-            self.top_ads.replace(kept.unionByName(fresh_top), b)
+            self.top_ads.replace_days(ads.daily_area_top_ads(self.totals.read(days)), days, b)
         if self.trend.absorbed() < b:
-            panes = summed(self._delta("panes", upto=b), "adid", "pane_start")
+            panes = summed(self._delta("panes", before=b + 1), "adid", "pane_start")
             newest = panes.agg(F.max(epoch_ms("pane_start")).alias("_m"))
             end = newest.select((F.col("_m") + ads.PANE_MS).alias("_t")).first()[0]
             if end is None:
@@ -252,7 +273,7 @@ class AdClickJob:
         return self.totals.read()
 
     def rejects(self) -> DataFrame:
-        return self._delta("rejects")
+        return self.reject_log.upto()
 
     def ban_state(self) -> DataFrame:
         return ads.blacklist_state(self.seed, ads.earliest_bans(self._delta("bans")))

@@ -30,9 +30,9 @@ def stage(spark, folder, records, batches=3):
     return seconds
 
 
-def run_job(spark, root, seed, fail_in_batch=None):
+def run_job(spark, root, seed, fail_in_batch=None, **options):
     job = AdClickJob(spark, os.path.join(root, "out"), seed, threshold=3, fail_in_batch=fail_in_batch,
-                     compact_every=2)
+                     **{"compact_every": 2} | options)
     q = job.start(replay_records(spark, os.path.join(root, "in")), os.path.join(root, "ck"),
                   available_now=True)
     q.awaitTermination()
@@ -115,7 +115,8 @@ def test_bans_do_not_depend_on_the_split(spark, split):
     seed = spark.createDataFrame([], AD_BLACKLIST)
     log = tables.ads_log(spark, sf_dir("sf0.001"))
     stage_split(log, split, os.path.join(root, "in"))
-    job = run_job(spark, root, seed)
+    partitions = log.select("kafka_partition").distinct().count()
+    job = run_job(spark, root, seed, compact_every=1, topic_partitions=partitions)
     clicks = ads.decode_clicks(log)
     bans = ads.detect_bans(clicks, seed, threshold=3)
     accepted = ads.accepted_clicks(clicks, seed, threshold=3)
