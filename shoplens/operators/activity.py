@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import action_kind, has_bad_token, known_id
-from shoplens.functions.timecols import parse_utc_seconds
+from shoplens.functions.timecols import parse_utc_seconds, utc_day
 from shoplens.operators.actions import KIND_COLUMNS, DUCK_KIND, distinct_actions
 from shoplens.operators.joins import checked_join
 
@@ -71,6 +71,17 @@ def search_keyword_counts(actions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("searches"), F.countDistinct("session_id").alias("sessions"))
 
 
+def user_retention(typed: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many act on each later day."""
+    days = typed.select("user_id", utc_day("action_time").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    active = (days.join(first, "user_id").groupBy("first_day", F.date_diff("day", "first_day").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohorts = active.where("days_after = 0").select("first_day", F.col("active_users").alias("cohort_users"))
+    return active.join(cohorts, "first_day").select("first_day", "days_after", "cohort_users", "active_users",
+                                                    (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
 QUALITY_CHECKS = ("exact_copy", "unknown_user", "unknown_city", "unknown_product",
                   "null_click_id", "bad_list_token", "late_load")
 
@@ -185,3 +196,11 @@ s AS (SELECT
   FROM d)
 SELECT c AS check, CAST(v AS BIGINT) AS rows FROM s
 UNPIVOT (v FOR c IN ({', '.join(QUALITY_CHECKS)}))"""
+
+
+USER_RETENTION_SQL = f"""WITH days AS (SELECT DISTINCT user_id, TRY_CAST(action_time AS TIMESTAMP)::DATE AS day FROM {_DA} a
+  WHERE TRY_CAST(date AS DATE) IS NOT NULL AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS cohort_users FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY 1, 2, 3"""

@@ -171,6 +171,32 @@ def accepted_clicks(clicks: DataFrame, seed: DataFrame, threshold: int = BAN_THR
     return apply_bans(allowed, detect_bans(clicks, seed, threshold))
 
 
+def ban_threshold_review(clicks: DataFrame, seed: DataFrame, thresholds=(10, 20, 50, 100, 200)) -> DataFrame:
+    """Per candidate threshold: users it would ban, and clicks it would accept and drop.
+
+    One ranking of each user's clicks on an ad and day gives the crossings of all
+    thresholds, and one pass over the clicks counts for all of them.
+    """
+    thresholds = sorted(set(thresholds))
+    spark = clicks.sparkSession
+    allowed = drop_listed_users(clicks, seed)
+    w = Window.partitionBy("userid", "day", "adid").orderBy("arrival_ts")
+    ranked = (allowed.select("userid", "day", "adid", "arrival_ts").withColumn("_n", F.row_number().over(w))
+              .where(F.col("_n") <= thresholds[-1]))
+    second = F.date_trunc("second", F.col("arrival_ts"))
+    bans = ranked.groupBy("userid").agg(*(F.min(F.when(F.col("_n") == t, second)).alias(f"_ban{t}") for t in thresholds))
+    bans = bans.where(F.col(f"_ban{thresholds[0]}").isNotNull())
+    accepted = lambda t: F.col(f"_ban{t}").isNull() | (second <= F.col(f"_ban{t}"))
+    counts = allowed.join(bans, "userid", "left").agg(*(F.count_if(accepted(t)).alias(f"_kept{t}") for t in thresholds))
+    users = bans.agg(*(F.count(f"_ban{t}").alias(f"_users{t}") for t in thresholds))
+    total = clicks.agg(F.count(F.lit(1)).alias("_all"))
+    rows = F.explode(F.array(*(F.struct(F.lit(t).alias("threshold"), F.col(f"_users{t}").alias("banned_users"),
+                                        F.col(f"_kept{t}").alias("accepted_clicks")) for t in thresholds)))
+    # Three tables of one row each.
+    return (spark.range(1).join(counts).join(users).join(total).select(rows.alias("_r"), "_all")
+            .select("_r.*", (F.col("_all") - F.col("_r.accepted_clicks")).alias("dropped_clicks")))
+
+
 def blacklist_state(seed: DataFrame, bans: DataFrame) -> DataFrame:
     """The durable ban set: seed users first, then the stream's bans."""
     seeds = seed.select("userid", F.lit("seed").alias("source"), F.col("added_at").alias("banned_at"))
@@ -426,3 +452,8 @@ marks AS (SELECT sec, max(m) OVER (ORDER BY sec ROWS BETWEEN UNBOUNDED PRECEDING
 SELECT day, area, city, adid, CAST(count(*) AS BIGINT) AS click_count
 FROM accepted a JOIN marks k ON epoch(date_trunc('second', a.arrival_ts))::BIGINT = k.sec
 WHERE k.w IS NULL OR a.ms >= k.w GROUP BY ALL"""
+
+
+BAN_THRESHOLD_REVIEW_SQL = " UNION ALL ".join(f"""SELECT * FROM ({duck_ads_with(t)}
+SELECT CAST({t} AS INTEGER) AS threshold, (SELECT count(*) FROM bans) AS banned_users, (SELECT count(*) FROM accepted) AS accepted_clicks,
+       (SELECT count(*) FROM clicks) - (SELECT count(*) FROM accepted) AS dropped_clicks)""" for t in (10, 20, 50, 100, 200))

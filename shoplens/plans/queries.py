@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import (activity, ads, areas, categories, cohort, graph, learning, sequences,
+from shoplens.operators import (activity, ads, areas, buying, categories, cohort, graph, learning, sequences,
                                 sketches, tasks)
 from shoplens.plans import offline, warehouse
 from shoplens.session import work_dir
@@ -439,3 +439,49 @@ def daily_page_exit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category: clicks, orders, payments and their step rates."""
     return categories.category_funnel(tables.actions(spark, base_dir))
+
+
+def category_funnel_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per area and category: clicks, orders, payments and their step rates."""
+    return categories.category_funnel_per_area(tables.actions(spark, base_dir), tables.cities(spark, base_dir))
+
+
+# ---- what leads to purchases ------------------------------------------------------
+
+def ad_purchase_attribution(spark: SparkSession, base_dir: str, ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
+    """Each ad's clicks, and the purchases and buyers that clicked it last."""
+    typed = warehouse.typed_view(tables.actions(spark, base_dir), "user_id", "action_time", "kind")
+    return buying.ad_purchase_attribution(typed, _accepted(spark, base_dir, ban_threshold))
+
+
+def search_keyword_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per keyword, the searches that led to a click, order or payment before the next search."""
+    return buying.search_keyword_outcomes(warehouse.typed_view(
+        tables.actions(spark, base_dir), "session_id", "action_seq", "action_time", "kind", "search_keyword"))
+
+
+def unpaid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered products that their buyer never paid for afterwards."""
+    return buying.unpaid_orders(warehouse.typed_view(
+        tables.actions(spark, base_dir), "action_seq", "user_id", "action_time", "kind", "order_product_ids", "pay_product_ids"))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products in one payment, with their lift."""
+    return buying.products_bought_together(warehouse.typed_view(tables.actions(spark, base_dir), "kind", "pay_product_ids"))
+
+
+def user_repeat_purchase_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profession, quantiles of the days between a user's paying sessions."""
+    typed = warehouse.typed_view(tables.actions(spark, base_dir), "user_id", "session_id", "action_time", "kind")
+    return buying.user_repeat_purchase_gap(typed, tables.users(spark, base_dir))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many come back on each later day."""
+    return activity.user_retention(warehouse.typed_view(tables.actions(spark, base_dir), "user_id", "action_time"))
+
+
+def ban_threshold_review(spark: SparkSession, base_dir: str, thresholds=(10, 20, 50, 100, 200)) -> DataFrame:
+    """What each candidate ban threshold would do to users and clicks."""
+    return ads.ban_threshold_review(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir), thresholds)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import action_kind, id_list
 from shoplens.functions.timecols import parse_utc_seconds
+from shoplens.operators.actions import KIND_COLUMNS, distinct_actions
 from shoplens.plans.offline import has_current, read_current, replace_table
 from shoplens.schemas import CITY_INFO, PRODUCT_INFO, TYPED_ACTION, USER_INFO
 from shoplens.sources.tables import bind_schema
@@ -57,6 +58,14 @@ def typed_actions(raw: DataFrame) -> DataFrame:
     return type_actions(raw).where(~F.col("_bad")).drop("_bad")
 
 
+def typed_view(raw: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``typed_actions``, reading and de-duplicating no others."""
+    rows = distinct_actions(raw, ["date", "action_time", *KIND_COLUMNS, *(c for c in columns if c != "kind")])
+    typed = _typed_columns()
+    return (rows.where(load_day().isNotNull() & parse_utc_seconds("action_time").isNotNull())
+            .select(*(typed[c].alias(c) for c in columns)))
+
+
 def quarantined_actions(raw: DataFrame) -> DataFrame:
     """Raw rows whose date or action time does not parse, as they arrived."""
     return raw.distinct().where(load_day().isNull() | parse_utc_seconds("action_time").isNull())

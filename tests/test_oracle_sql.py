@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import activity, ads, areas, categories, cohort, sequences
+from shoplens.operators import activity, ads, areas, buying, categories, cohort, sequences
 from shoplens.operators import actions as act
 from shoplens.plans import queries as q
 from tests.conftest import assert_same_rows, duck_over, sf_dir
@@ -57,6 +57,14 @@ CASES = {
     "page_exit_rates": sequences.PAGE_EXIT_RATES_SQL,
     "category_funnel": categories.CATEGORY_FUNNEL_SQL,
     "daily_page_exit_rates": sequences.DAILY_PAGE_EXIT_RATES_SQL,
+    "category_funnel_per_area": categories.CATEGORY_FUNNEL_PER_AREA_SQL,
+    "ad_purchase_attribution": buying.AD_PURCHASE_ATTRIBUTION_SQL,
+    "search_keyword_outcomes": buying.SEARCH_KEYWORD_OUTCOMES_SQL,
+    "unpaid_orders": buying.UNPAID_ORDERS_SQL,
+    "products_bought_together": buying.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "user_repeat_purchase_gap": buying.USER_REPEAT_PURCHASE_GAP_SQL,
+    "user_retention": activity.USER_RETENTION_SQL,
+    "ban_threshold_review": ads.BAN_THRESHOLD_REVIEW_SQL,
 }
 
 
