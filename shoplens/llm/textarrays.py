@@ -8,6 +8,7 @@ Python object is made per word, and memory follows the slice, not the task.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,17 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 
+# Worker processes live on after a task; the C library keeps what they free unless told otherwise.
+TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory():
+    """Give memory that is no longer used back to the machine."""
+    pa.default_memory_pool().release_unused()
+    if TRIM:
+        TRIM(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of text, or one row."""
@@ -32,6 +44,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str,
             yield batch.slice(first, last - first)
             first = last
         pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def lengths_in_bytes(texts: pa.Array) -> np.ndarray:
