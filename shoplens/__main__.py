@@ -36,6 +36,9 @@ PARAMETERS = {
     "end_age": (int, "greatest age of the acting user"),
     "page_flow": (page_list, "page ids in order, joined by commas"),
     "ban_threshold": (int, "clicks on one ad in a day at which a user is banned"),
+    "run_id": (str, "id of a report run; a run of the same id is replaced"),
+    "result_dir": (str, "folder of the named result tables, the same for all runs"),
+    "topic_partitions": (int, "how many partitions the stream's topic has; lets the stream forget old clicks"),
     "trend_end": (dt.datetime.fromisoformat, "end of the trend's hour, ISO date and time"),
 }
 
@@ -48,7 +51,7 @@ def available() -> dict:
 def run_stream(spark, args) -> None:
     """Follow the topic until the process is stopped."""
     job = AdClickJob(spark, os.path.join(args.out, "tables"), ad_blacklist(spark, args.tables),
-                     threshold=args.ban_threshold or BAN_THRESHOLD)
+                     threshold=args.ban_threshold or BAN_THRESHOLD, topic_partitions=args.topic_partitions)
     records = kafka_records(spark, args.servers, args.topic, starting_offsets="earliest")
     job.start(records, os.path.join(args.out, "checkpoint")).awaitTermination()
 
@@ -69,7 +72,7 @@ def main(argv=None):
         parser.add_argument("--" + name.replace("_", "-"), type=kind, help=meaning)
     args = parser.parse_args(argv)
     given = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
-    taken = {"ban_threshold"} if args.report == "stream" else inspect.signature(reports[args.report]).parameters
+    taken = {"ban_threshold", "topic_partitions"} if args.report == "stream" else inspect.signature(reports[args.report]).parameters
     if unknown := sorted(given.keys() - taken):
         parser.error(f"{args.report} does not take {', '.join(unknown)}")
     if args.report == "stream" and not (args.out and args.servers and args.topic):

@@ -457,3 +457,6 @@ WHERE k.w IS NULL OR a.ms >= k.w GROUP BY ALL"""
 BAN_THRESHOLD_REVIEW_SQL = " UNION ALL ".join(f"""SELECT * FROM ({duck_ads_with(t)}
 SELECT CAST({t} AS INTEGER) AS threshold, (SELECT count(*) FROM bans) AS banned_users, (SELECT count(*) FROM accepted) AS accepted_clicks,
        (SELECT count(*) FROM clicks) - (SELECT count(*) FROM accepted) AS dropped_clicks)""" for t in (10, 20, 50, 100, 200))
+
+AD_CLICK_CITY_HOURLY_SQL = duck_ads_with() + """SELECT epoch_ms(ms // 3600000 * 3600000) AS hour, area, adid, count(*) AS click_count
+FROM allowed WHERE epoch_us(arrival_ts) - ms * 1000 <= 3600000000 GROUP BY ALL"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,3 +148,31 @@ def run_offline_reports(actions: DataFrame, users: DataFrame, conditions: DataFr
         *[F.when(F.col("valid"), F.coalesce(F.col(f"{k}_rows"), F.lit(0))).cast("bigint").alias(v)
           for k, v in names.items()])
     return spark.createDataFrame(result.collect(), result.schema)
+
+
+AREA_TABLE = "area_click_top10"
+
+
+def publish_run(reports: dict[str, DataFrame], area_products: DataFrame, run_id: str, out_dir: str) -> DataFrame:
+    """Publish one run's reports in the named result tables, and list the rows they hold for it.
+
+    ``reports`` has the keys of ``RESULT_TABLES``.  Their tables keep the rows of
+    other runs, and an earlier run of the same id is replaced; the area table,
+    which takes no parameters, is replaced whole.  Returns ``table_name``,
+    ``item`` (what the row is about) and ``amount`` (its clicks or jumps).
+    """
+    spark = area_products.sparkSession
+    run = spark.range(1).select(F.lit(run_id).alias("task_id"))
+    text = lambda *columns: F.concat_ws(":", *(F.col(c).cast("string") for c in columns))
+    items = {"categories": (text("category_id"), "click_count"), "sessions": (text("category_id", "session_id"), "click_count"),
+             "conversion": (text("page_jump"), "jump_count")}
+    listed = []
+    for key, name in RESULT_TABLES.items():
+        live = replace_tasks(reports[key].select(F.lit(run_id).alias("task_id"), "*"), run, os.path.join(out_dir, name))
+        item, amount = items[key]
+        listed.append(live.where(F.col("task_id") == run_id).select(F.lit(name).alias("table_name"), item.alias("item"), F.col(amount).alias("amount")))
+    area_dir = os.path.join(out_dir, AREA_TABLE)
+    replace_table(area_products, area_dir)
+    listed.append(read_current(spark, area_dir).select(
+        F.lit(AREA_TABLE).alias("table_name"), text("area", "product_id").alias("item"), F.col("click_count").alias("amount")))
+    return reduce(DataFrame.unionByName, listed)

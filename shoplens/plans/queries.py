@@ -9,6 +9,8 @@ take ``ban_threshold``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
@@ -337,6 +339,17 @@ def offline_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                        tables.report_conditions(spark, base_dir), out_dir)
 
 
+def report_run(spark: SparkSession, base_dir: str, start_date=None, end_date=None, start_age=None, end_age=None,
+               page_flow=sequences.DEFAULT_FLOW, run_id: str | None = None, result_dir: str | None = None) -> DataFrame:
+    """Run all offline reports for one cohort and page flow, and publish them in the named result tables."""
+    bounds = dict(start_date=start_date, end_date=end_date, start_age=start_age, end_age=end_age)
+    reports = {"categories": top_categories(spark, base_dir, **bounds),
+               "sessions": top_sessions_per_category(spark, base_dir, **bounds),
+               "conversion": page_conversion(spark, base_dir, page_flow, **bounds)}
+    return offline.publish_run(reports, area_top_products(spark, base_dir), run_id or str(uuid.uuid4()),
+                               result_dir or work_dir(spark, "report_tables"))
+
+
 def area_top_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the area result table with the current top products and read it back."""
     table_dir = work_dir(spark, "area_click_top")

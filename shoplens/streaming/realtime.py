@@ -132,6 +132,11 @@ class AdClickJob:
         last = offsets.agg(F.min("arrival_ts").alias("second"), F.count(F.lit(1)).alias("seen")).first()
         return last["second"].replace(microsecond=0) if self.topic_partitions and last["seen"] >= self.topic_partitions else None
 
+    def compact(self) -> None:
+        """Fold everything stored so far, while no batch is running."""
+        if self.state.absorbed() < self.trend.absorbed():
+            self._compact(self.trend.absorbed())
+
     def _compact(self, b: int) -> None:
         """Fold all changes up to batch ``b`` into one new state version, and drop what can't matter again."""
         _, before = self.state.version_before(b)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.timecols import utc_day
+from shoplens.functions.timecols import MS_HOUR, truncate_ts, utc_day
 from shoplens.operators import ads
-from shoplens.plans.sinks import VersionedTable
+from shoplens.plans.sinks import DailyTable, VersionedTable
 from shoplens.streaming.realtime import CITY_SCHEMA, TOTAL_KEYS
 
 TOP_SCHEMA = T.StructType([
@@ -29,6 +29,11 @@ TOP_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType())])
 
 
+HOUR_KEYS = ["day", "hour", "area", "adid"]
+HOUR_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("hour", T.TimestampType()), T.StructField("area", T.StringType()),
+    T.StructField("adid", T.LongType()), T.StructField("click_count", T.LongType())])
+
 OFFSET_SCHEMA = T.StructType([T.StructField("kafka_partition", T.IntegerType()),
                               T.StructField("max_offset", T.LongType())])
 
@@ -79,6 +84,49 @@ class KeyedTotalsSink:
             self.top_ads.replace(kept.unionByName(ads.daily_area_top_ads(full)), batch_id)
 
 
+def undelivered(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The records beyond the highest offset seen in their topic partition, once each."""
+    return (ads.distinct_records(records).join(seen, "kafka_partition", "left")
+            .where(F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset"))).drop("max_offset"))
+
+
+def raise_offsets(offsets: VersionedTable, seen: DataFrame, records: DataFrame, batch_id: int) -> None:
+    """Remember how far a batch has read; written last, so that a batch that breaks off is counted again."""
+    if offsets.absorbed() < batch_id:
+        highest = records.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"))
+        offsets.replace(seen.unionByName(highest).groupBy("kafka_partition").agg(F.max("max_offset").alias("max_offset")), batch_id)
+
+
+class HourlyAreaClicks:
+    """foreachBatch sink: clicks per hour, area and ad, without those that arrive too late.
+
+    Each click is judged by its own two times, so results do not depend on how
+    the stream is split.  All that is remembered between batches is one offset
+    for each topic partition and the counts themselves, of which a batch reads
+    and rewrites only the days that its clicks fall on; an hour that no click
+    in time can reach any more is never touched again.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame, lateness_ms: int = MS_HOUR):
+        self.seed, self.lateness_ms = seed, lateness_ms
+        self.counts = DailyTable(spark, out_dir, "hourly_area_ad_clicks", HOUR_SCHEMA)
+        self.offsets = VersionedTable(spark, out_dir, "hourly_offsets", OFFSET_SCHEMA)
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        seen = self.offsets.read_before(batch_id)
+        clicks = ads.drop_listed_users(ads.decoded_clicks(ads.parse_records(undelivered(records, seen))), self.seed)
+        in_time = F.unix_micros("arrival_ts") - F.unix_micros("event_ts") <= 1000 * self.lateness_ms
+        counted = ads.count_by(clicks.where(in_time).withColumn("hour", truncate_ts("event_ts", MS_HOUR)), *HOUR_KEYS)
+        if self.counts.absorbed() < batch_id:
+            days = [r[0] for r in counted.select("day").distinct().collect()]
+            merged = self.counts.read(days).unionByName(counted).groupBy(*HOUR_KEYS).agg(F.sum("click_count").alias("click_count"))
+            self.counts.replace_days(merged, days, batch_id)
+        raise_offsets(self.offsets, seen, records, batch_id)
+
+    def table(self) -> DataFrame:
+        return self.counts.read().select("hour", "area", "adid", "click_count")
+
+
 class RunningTotals(KeyedTotalsSink):
     """foreachBatch sink for raw records: count each first delivery, however late."""
 
@@ -89,21 +137,15 @@ class RunningTotals(KeyedTotalsSink):
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         seen = self.offsets.read_before(batch_id)
-        new = (ads.distinct_records(records).join(seen, "kafka_partition", "left")
-               .where(F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset"))).drop("max_offset"))
-        clicks = ads.drop_listed_users(ads.decoded_clicks(ads.parse_records(new)), self.seed)
+        clicks = ads.drop_listed_users(ads.decoded_clicks(ads.parse_records(undelivered(records, seen))), self.seed)
         counted = ads.daily_city_ad_clicks(clicks)
         before = self.totals.read_before(batch_id).join(counted.select(*TOTAL_KEYS), TOTAL_KEYS, "left_semi")
         changed = before.unionByName(counted).groupBy(*TOTAL_KEYS).agg(F.sum("click_count").cast("bigint").alias("click_count"))
         super().__call__(changed, batch_id)
-        # Written last: a batch that breaks off before this is counted again from the same offsets.
-        if self.offsets.absorbed() < batch_id:
-            highest = records.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"))
-            self.offsets.replace(seen.unionByName(highest).groupBy("kafka_partition")
-                                 .agg(F.max("max_offset").alias("max_offset")), batch_id)
+        raise_offsets(self.offsets, seen, records, batch_id)
 
 
-def start_totals(totals: DataFrame, sink: KeyedTotalsSink, checkpoint_dir: str,
+def start_totals(totals: DataFrame, sink, checkpoint_dir: str,
                  available_now: bool = False, interval: str = "1 second"):
     writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))

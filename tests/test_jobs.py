@@ -4,6 +4,7 @@ solutions, round trips or error bounds."""
 from __future__ import annotations
 
 import collections
+import os
 import tempfile
 
 import numpy as np
@@ -267,3 +268,18 @@ def test_session_features_stop_at_the_first_payment(spark):
             .withColumn("click_category_id", F.when(pays, -1).otherwise(F.col("click_category_id"))))
     got = learning.session_features(rows, tables.users(spark, BASE)).collect()
     assert [(r.label, r.clicks, r.pages, r.duration_s) for r in got] == [(1, 2, 2, 1)]
+
+
+def test_report_runs_share_named_tables(spark, tmp_path):
+    base, out = sf_dir("sf0.001"), str(tmp_path)
+    first = rows_of_spark(q.report_run(spark, base, run_id="a", result_dir=out))
+    want = [("category_top10", str(r.category_id), r.click_count) for r in q.top_categories(spark, base).collect()]
+    want += [("category_top10_session_count", f"{r.category_id}:{r.session_id}", r.click_count)
+             for r in q.top_sessions_per_category(spark, base).collect()]
+    want += [("page_conversion_rate", r.page_jump, r.jump_count) for r in q.page_conversion(spark, base).collect()]
+    want += [("area_click_top10", f"{r.area}:{r.product_id}", r.click_count) for r in q.area_top_products(spark, base).collect()]
+    assert first == sorted(want, key=repr)
+    q.report_run(spark, base, start_age=30, end_age=40, page_flow=[1, 2], run_id="b", result_dir=out)
+    q.report_run(spark, base, run_id="a", result_dir=out)
+    stored = offline.read_current(spark, os.path.join(out, "page_conversion_rate")).groupBy("task_id").count().collect()
+    assert {r.task_id: r["count"] for r in stored} == {"a": 6, "b": 1}

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import ads
+from shoplens.plans.sinks import DailyTable
 from shoplens.schemas import AD_BLACKLIST
 from shoplens.sources import tables
-from shoplens.streaming.realtime import AdClickJob
+from shoplens.streaming.realtime import CITY_SCHEMA, AdClickJob
 from shoplens.streaming.running import run_totals
 from shoplens.streaming.sources import replay_records
 from tests.conftest import rows_of_spark, sf_dir
@@ -157,3 +158,41 @@ def test_watermarked_stream_releases_closed_days(spark):
     removed = sum(op.get("numRowsRemoved", 0) for p in sink.progress for op in p.get("stateOperators", [])
                   if p is not None)
     assert removed > 0
+
+
+def test_updates_leave_other_days_files_alone(spark, tmp_path):
+    import datetime as dt
+    table = DailyTable(spark, str(tmp_path), "totals", CITY_SCHEMA)
+    days = [dt.date(2026, 5, d) for d in range(1, 4)]
+    rows = lambda n, *which: spark.createDataFrame([(days[d], "North", "A", 1, n) for d in which], CITY_SCHEMA)
+    table.replace_days(rows(1, 0, 1), days[:2], 0)
+    first = table.day_folders()
+    for batch in range(1, 8):
+        table.replace_days(rows(batch, 1), [days[1]], batch)
+    assert table.day_folders()["2026-05-01"] == first["2026-05-01"] and table.absorbed() == 7
+    assert sorted((r.day, r.click_count) for r in table.read().collect()) == [(days[0], 1), (days[1], 7)]
+    assert [r.click_count for r in table.read([days[1]], before=7).collect()] == [6]
+    # Only the folders that the last updates name are left.
+    assert len(list(tmp_path.glob("totals/v-*/of=2026-05-02"))) == DailyTable.KEEP
+    table.replace_days(rows(0), [days[1]], 8)
+    assert [r.day for r in table.read().collect()] == [days[0]]
+
+
+def test_stored_clicks_and_batches_stay_bounded(spark):
+    root = tempfile.mkdtemp(prefix="bounded-")
+    seed = spark.createDataFrame([], AD_BLACKLIST)
+    # made-up clicks of three topic partitions, one a minute for six hours
+    clock = lambda i: F.timestamp_seconds(F.lit(1_780_000_000) + 60 * i)
+    log = spark.range(360).select(
+        (F.col("id") % 3).cast("int").alias("kafka_partition"), F.floor(F.col("id") / 3).alias("kafka_offset"), clock(F.col("id")).alias("arrival_ts"),
+        F.concat_ws(",", F.unix_millis(clock(F.col("id"))), F.lit("North"), F.lit("A"), F.col("id") % 200, F.lit(1)).alias("value"))
+    for hour in range(6):
+        since = F.unix_seconds("arrival_ts") - 1_780_000_000
+        log.where(F.floor(since / 3600) == hour).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    job = run_job(spark, root, seed, compact_every=1, topic_partitions=3)
+    state = job.state.read().groupBy("kind").count().collect()
+    kept = {r["kind"]: r["count"] for r in state}
+    # The trend's hour before the last final click, and the three clicks that are not final.
+    assert kept["clicks"] <= 3 and kept["panes"] <= 60 + 3 and kept["counters"] >= 200
+    assert len([d for d in os.listdir(os.path.join(root, "out", "deltas")) if d.startswith("batch_id=")]) <= 2
+    assert job.daily_totals().agg(F.sum("click_count")).first()[0] == 360
