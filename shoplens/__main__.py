@@ -51,7 +51,8 @@ def available() -> dict:
 def run_stream(spark, args) -> None:
     """Follow the topic until the process is stopped."""
     job = AdClickJob(spark, os.path.join(args.out, "tables"), ad_blacklist(spark, args.tables),
-                     threshold=args.ban_threshold or BAN_THRESHOLD, topic_partitions=args.topic_partitions)
+                     threshold=args.ban_threshold or BAN_THRESHOLD, topic_partitions=args.topic_partitions,
+                     trend_end=args.trend_end)
     records = kafka_records(spark, args.servers, args.topic, starting_offsets="earliest")
     job.start(records, os.path.join(args.out, "checkpoint")).awaitTermination()
 
@@ -72,7 +73,7 @@ def main(argv=None):
         parser.add_argument("--" + name.replace("_", "-"), type=kind, help=meaning)
     args = parser.parse_args(argv)
     given = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
-    taken = {"ban_threshold", "topic_partitions"} if args.report == "stream" else inspect.signature(reports[args.report]).parameters
+    taken = {"ban_threshold", "topic_partitions", "trend_end"} if args.report == "stream" else inspect.signature(reports[args.report]).parameters
     if unknown := sorted(given.keys() - taken):
         parser.error(f"{args.report} does not take {', '.join(unknown)}")
     if args.report == "stream" and not (args.out and args.servers and args.topic):

@@ -12,6 +12,8 @@ after the one that crossed the threshold; that batch passes whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ MAX_EVENT_MS = (2 ** 63 - 1) // 1000
 PANE_MS = 20_000
 TREND_MS = 60 * MS_MINUTE
 
+DASHBOARD_COLUMNS = {"day": "date", "area": "string", "city": "string", "userid": "bigint", "adid": "bigint",
+                     "value": "string"}
+
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "event_ts", "day",
                  "area", "city", "userid", "adid"]
 
@@ -288,6 +293,13 @@ def default_trend_end(panes: DataFrame, pane_ms: int = PANE_MS) -> Column:
     return newest.select(F.timestamp_millis(F.col("_m") + pane_ms)).scalar()
 
 
+def in_window_before(end, window_ms: int = TREND_MS) -> Column:
+    """True for clicks with event time in ``[end - window, end)``."""
+    end_col = F.lit(end).cast("timestamp")
+    start_col = F.timestamp_millis(F.unix_millis(end_col) - window_ms)
+    return (F.col("event_ts") >= start_col) & (F.col("event_ts") < end_col)
+
+
 def last_hour_ad_trend(accepted: DataFrame, end=None, window_ms: int = TREND_MS) -> DataFrame:
     """Clicks per ad and minute with event time in ``[end - window, end)``.
 
@@ -299,9 +311,7 @@ def last_hour_ad_trend(accepted: DataFrame, end=None, window_ms: int = TREND_MS)
     An explicit ``end`` filters the clicks themselves, exact for any instant.
     """
     if end is not None:
-        end_col = F.lit(end).cast("timestamp")
-        start_col = F.timestamp_millis(F.unix_millis(end_col) - window_ms)
-        return ad_minute_clicks(accepted.where((F.col("event_ts") >= start_col) & (F.col("event_ts") < end_col)))
+        return ad_minute_clicks(accepted.where(in_window_before(end, window_ms)))
     checkpoint_root(accepted.sparkSession)
     panes = ad_trend_panes(accepted).checkpoint(eager=True)
     end_col = default_trend_end(panes)
@@ -325,6 +335,38 @@ def trend_json(series: DataFrame) -> DataFrame:
         "series", lambda p: utc_hh_mm(p["minute"]), "click_count").alias("trend"))
 
 
+def dashboard_entries(ban_state: DataFrame, counters: DataFrame, city_totals: DataFrame, top_ads: DataFrame,
+                      trend: DataFrame) -> DataFrame:
+    """The results that dashboards look up by key, as one table of entries."""
+    count = F.col("click_count").cast("string")
+    parts = {
+        "blacklist": ban_state.select("userid"),
+        "user:day:adsclick": counters.select("userid", "day", "adid", count.alias("value")),
+        "day:area:city:adsCount": city_totals.select("day", "area", "city", "adid", count.alias("value")),
+        "area:ads:top3": top_ads_json(top_ads).select("day", "area", F.col("top_ads").alias("value")),
+        "dd": trend_json(minute_series(trend)).select("adid", F.col("trend").alias("value")),
+    }
+    entries = [part.select(F.lit(name).alias("store"), *(
+        (F.col(c) if c in part.columns else F.lit(None)).cast(kind).alias(c) for c, kind in DASHBOARD_COLUMNS.items()))
+        for name, part in parts.items()]
+    return reduce(DataFrame.unionByName, entries)
+
+
+def ad_reach_growth(accepted: DataFrame) -> DataFrame:
+    """Per ad and day with clicks: users new to the ad, users reached so far and clicks so far.
+
+    Clicks are summed per user, ad and day first, so what is compared to find a
+    user's first day is at most one row a day.
+    """
+    days = accepted.groupBy("adid", "userid", "day").agg(F.count(F.lit(1)).alias("_clicks"))
+    first_day = F.min("day").over(Window.partitionBy("adid", "userid"))
+    daily = (days.withColumn("_first", first_day).groupBy("adid", "day")
+             .agg(F.count_if(F.col("day") == F.col("_first")).alias("new_users"), F.sum("_clicks").alias("_clicks")))
+    so_far = Window.partitionBy("adid").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("adid", "day", "new_users", F.sum("new_users").over(so_far).alias("reach"),
+                        F.sum("_clicks").over(so_far).alias("clicks_to_date"))
+
+
 def watermarked_city_totals(accepted: DataFrame, lateness_ms: int = 10 * MS_MINUTE) -> DataFrame:
     """Daily per-city totals that drop clicks later than the allowed delay.
 
@@ -460,3 +502,18 @@ SELECT CAST({t} AS INTEGER) AS threshold, (SELECT count(*) FROM bans) AS banned_
 
 AD_CLICK_CITY_HOURLY_SQL = duck_ads_with() + """SELECT epoch_ms(ms // 3600000 * 3600000) AS hour, area, adid, count(*) AS click_count
 FROM allowed WHERE epoch_us(arrival_ts) - ms * 1000 <= 3600000000 GROUP BY ALL"""
+
+AD_DASHBOARD_STORE_SQL = duck_ads_with() + """SELECT 'blacklist' AS store, NULL::DATE AS day, NULL::VARCHAR AS area, NULL::VARCHAR AS city,
+  userid, NULL::BIGINT AS adid, NULL::VARCHAR AS value FROM (SELECT userid FROM ad_blacklist UNION SELECT userid FROM bans)
+UNION ALL SELECT 'user:day:adsclick', day, NULL, NULL, userid, adid, count(*)::VARCHAR FROM accepted GROUP BY ALL
+UNION ALL SELECT 'day:area:city:adsCount', day, area, city, NULL, adid, click_count::VARCHAR FROM city_totals
+UNION ALL SELECT 'area:ads:top3', day, area, NULL, NULL, NULL,
+  '[' || string_agg('{"' || adid || '":' || click_count || '}', ',' ORDER BY rank) || ']' FROM top_ads GROUP BY day, area
+UNION ALL SELECT 'dd', NULL, NULL, NULL, NULL, adid,
+  '[' || string_agg('{"' || strftime(minute, '%H:%M') || '":' || click_count || '}', ',' ORDER BY minute) || ']' FROM trend GROUP BY adid"""
+
+AD_REACH_GROWTH_SQL = duck_ads_with() + """, firsts AS (SELECT adid, userid, min(day) AS day FROM accepted GROUP BY ALL)
+SELECT adid, day, (SELECT count(*) FROM firsts f WHERE f.adid = d.adid AND f.day = d.day) AS new_users,
+  (SELECT count(*) FROM firsts f WHERE f.adid = d.adid AND f.day <= d.day) AS reach,
+  (SELECT count(*) FROM accepted a WHERE a.adid = d.adid AND a.day <= d.day) AS clicks_to_date
+FROM (SELECT DISTINCT adid, day FROM accepted) d"""

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import (activity, ads, areas, buying, categories, cohort, graph, learning, sequences,
-                                sketches, tasks)
+from shoplens.operators import (activity, ads, areas, audience, buying, categories, cohort, graph, learning, sequences,
+                                sketches, tasks, topic_audit, visits)
 from shoplens.plans import offline, warehouse
 from shoplens.session import work_dir
 from shoplens.sources import conditions, tables
@@ -498,3 +498,37 @@ def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def ban_threshold_review(spark: SparkSession, base_dir: str, thresholds=(10, 20, 50, 100, 200)) -> DataFrame:
     """What each candidate ban threshold would do to users and clicks."""
     return ads.ban_threshold_review(_clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir), thresholds)
+
+
+def ad_reach_growth(spark: SparkSession, base_dir: str, ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
+    """Per ad and day, the users it reached so far and how many of them were new."""
+    return ads.ad_reach_growth(_accepted(spark, base_dir, ban_threshold))
+
+
+def ad_topic_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition, its lost, redelivered, re-sent and malformed records."""
+    return topic_audit.topic_audit(tables.ads_log(spark, base_dir))
+
+
+# ---- visits and audiences ---------------------------------------------------------
+
+def user_visits(spark: SparkSession, base_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Each user's visits, which end after ``idle_minutes`` without an action."""
+    return visits.user_visits(warehouse.typed_view(
+        tables.actions(spark, base_dir), "user_id", "session_id", "page_id", "action_time", "action_seq", "kind"), idle_minutes)
+
+
+def audience_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category activity for every mix of area, profession and gender, with all subtotals."""
+    return audience.audience_cube(tables.actions(spark, base_dir), tables.users(spark, base_dir), tables.cities(spark, base_dir))
+
+
+def user_profile_table(spark: SparkSession, base_dir: str, ban_threshold: int = ads.BAN_THRESHOLD) -> DataFrame:
+    """Replace the table of user profiles with the current ones and read it back."""
+    typed = warehouse.typed_view(tables.actions(spark, base_dir), "user_id", "session_id", "action_time", "kind", "click_category_id")
+    clicks, seed = _clicks(spark, base_dir), tables.ad_blacklist(spark, base_dir)
+    state = ads.blacklist_state(seed, ads.detect_bans(clicks, seed, ban_threshold))
+    table_dir = work_dir(spark, "warehouse", "user_profile")
+    offline.replace_table(audience.user_profiles(typed, tables.users(spark, base_dir), clicks,
+                                                 ads.accepted_clicks(clicks, seed, ban_threshold), state), table_dir)
+    return offline.read_current(spark, table_dir)

@@ -26,6 +26,10 @@ and so are no 20 s panes that can't come into the trend's hour any more.  Folded
 changes and replaced versions are removed.  A job that does not know how many
 partitions its topic has keeps all clicks.
 
+With a fixed ``trend_end``, panes are the minutes of the hour before it, and
+clicks outside that hour have none.  The ban threshold and the trend end belong
+to the stored results: other values need another output folder.
+
 Step 3 writes into ``BatchLog`` partitions of its own batch id and step 4
 versions each table with the batch id it has absorbed, so a batch that is
 run again after a crash neither loses nor double-counts anything.  Offsets
@@ -34,6 +38,9 @@ and the batch sequence are checkpointed by Structured Streaming.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +48,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.timecols import MS_MINUTE, epoch_ms, truncate_ts
 from shoplens.operators import ads
+from shoplens.plans.offline import read_text, write_text_atomically
 from shoplens.plans.sinks import DailyTable, VersionedTable
 from shoplens.streaming.batchlog import BatchLog
 
@@ -92,12 +100,14 @@ class AdClickJob:
 
     def __init__(self, spark: SparkSession, out_dir: str, seed: DataFrame,
                  threshold: int = ads.BAN_THRESHOLD, trend_ms: int = ads.TREND_MS,
-                 fail_in_batch: int | None = None, compact_every: int = 4, topic_partitions: int | None = None):
+                 fail_in_batch: int | None = None, compact_every: int = 4, topic_partitions: int | None = None,
+                 trend_end: dt.datetime | None = None):
         self.spark = spark
         self.out_dir = out_dir
         self.seed = seed.select("userid", "added_at")
         self.threshold = threshold
         self.trend_ms = trend_ms
+        self.trend_end = trend_end
         self.fail_in_batch = fail_in_batch
         self.topic_partitions = topic_partitions
         self.deltas = BatchLog(spark, out_dir, "deltas", DELTA_SCHEMA)
@@ -150,7 +160,7 @@ class AdClickJob:
         if second is not None:
             final = state["clicks"].where(F.col("arrival_ts") < F.lit(second))
             newest = final.select("pane_start").unionByName(state["settled"]).agg(F.max("pane_start").alias("pane_start")).first()[0]
-            if newest is not None:
+            if newest is not None and self.trend_end is None:
                 # The trend's hour never ends before the pane after this one.
                 state["settled"] = self.spark.createDataFrame([(newest,)], "pane_start timestamp")
                 state["panes"] = state["panes"].where(
@@ -204,6 +214,12 @@ class AdClickJob:
         finally:
             users.unpersist()
 
+    def _pane_start(self):
+        """The pane in which a click counts for the trend; null if it can't be in the trend."""
+        if self.trend_end is None:
+            return truncate_ts("event_ts", ads.PANE_MS)
+        return F.when(ads.in_window_before(self.trend_end, self.trend_ms), truncate_ts("event_ts", MS_MINUTE))
+
     def _check_fault(self, b: int, step: str) -> None:
         if self.fail_in_batch == b and step == "after_deltas":
             raise RuntimeError(f"injected failure in batch {b}")
@@ -213,7 +229,7 @@ class AdClickJob:
         held = [parsed]
         try:
             clicks = (ads.drop_listed_users(ads.decoded_clicks(parsed), self.seed)
-                      .withColumn("pane_start", truncate_ts("event_ts", ads.PANE_MS))
+                      .withColumn("pane_start", self._pane_start())
                       .select(*DELTA_KINDS["clicks"]))
             changes, bans = self._changes(clicks, b)
             changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -228,7 +244,7 @@ class AdClickJob:
                 "clicks": changes.where(F.col("click_count") > 0).drop("click_count"),
                 "counters": summed(changes, "userid", "day", "adid"),
                 "city": summed(changes, *TOTAL_KEYS),
-                "panes": summed(changes, "adid", "pane_start"),
+                "panes": summed(changes.where(F.col("pane_start").isNotNull()), "adid", "pane_start"),
             }
             union = None
             for kind, df in parts.items():
@@ -253,13 +269,11 @@ class AdClickJob:
             self.top_ads.replace_days(ads.daily_area_top_ads(self.totals.read(days)), days, b)
         if self.trend.absorbed() < b:
             panes = summed(self._delta("panes", before=b + 1), "adid", "pane_start")
-            newest = panes.agg(F.max(epoch_ms("pane_start")).alias("_m"))
-            end = newest.select((F.col("_m") + ads.PANE_MS).alias("_t")).first()[0]
-            if end is None:
-                end = 0
-            in_hour = panes.where((epoch_ms("pane_start") >= end - self.trend_ms)
-                                  & (epoch_ms("pane_start") < end))
-            snapshot = (in_hour.groupBy("adid", truncate_ts("pane_start", MS_MINUTE).alias("minute"))
+            if self.trend_end is None:
+                newest = panes.agg(F.max(epoch_ms("pane_start")).alias("_m"))
+                end = newest.select((F.col("_m") + ads.PANE_MS).alias("_t")).first()[0] or 0
+                panes = panes.where((epoch_ms("pane_start") >= end - self.trend_ms) & (epoch_ms("pane_start") < end))
+            snapshot = (panes.groupBy("adid", truncate_ts("pane_start", MS_MINUTE).alias("minute"))
                         .agg(F.sum("click_count").cast("bigint").alias("click_count")))
             self.trend.replace(snapshot, b)
 
@@ -267,11 +281,22 @@ class AdClickJob:
 
     def start(self, records: DataFrame, checkpoint_dir: str, available_now: bool = False,
               interval: str = "1 second"):
+        self._keep_settings()
         writer = (records.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", checkpoint_dir))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
+    def _keep_settings(self) -> None:
+        """Refuse to go on from results of another ban threshold or trend end."""
+        path = os.path.join(self.out_dir, "_SETTINGS")
+        settings = f"ban threshold {self.threshold}, trend of {self.trend_ms} ms, trend end {self.trend_end}"
+        stored = read_text(self.spark, path)
+        if stored is None:
+            write_text_atomically(self.spark, path, settings)
+        elif stored != settings:
+            raise ValueError(f"{self.out_dir} holds results for: {stored}; asked for: {settings}")
+
     # -- outputs -----------------------------------------------------------------
 
     def daily_totals(self) -> DataFrame:
@@ -291,3 +316,14 @@ class AdClickJob:
 
     def trend_table(self) -> DataFrame:
         return self.trend.read()
+
+    def dashboard_store(self) -> DataFrame:
+        """Everything that dashboards look up, one row per entry.
+
+        ``store`` names the part, the other columns are its key, and ``value``
+        is a count or a JSON text.  This is a view of the stored tables: it is as
+        new as the last finished micro-batch, and a filter on ``store`` reads
+        only that part.
+        """
+        return ads.dashboard_entries(self.ban_state(), self.counters(), self.daily_totals(), self.top_ads_table(),
+                                     self.trend_table())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.operators import activity, ads, areas, buying, categories, cohort, sequences
+from shoplens.operators import activity, ads, areas, audience, buying, categories, cohort, sequences, topic_audit, visits
 from shoplens.operators import actions as act
 from shoplens.plans import queries as q
 from tests.conftest import assert_same_rows, duck_over, sf_dir
@@ -65,6 +65,11 @@ CASES = {
     "user_repeat_purchase_gap": buying.USER_REPEAT_PURCHASE_GAP_SQL,
     "user_retention": activity.USER_RETENTION_SQL,
     "ban_threshold_review": ads.BAN_THRESHOLD_REVIEW_SQL,
+    "ad_reach_growth": ads.AD_REACH_GROWTH_SQL,
+    "ad_topic_audit": topic_audit.TOPIC_AUDIT_SQL,
+    "user_visits": visits.USER_VISITS_SQL,
+    "audience_cube": audience.AUDIENCE_CUBE_SQL,
+    "user_profile_table": audience.USER_PROFILES_SQL,
 }
 
 

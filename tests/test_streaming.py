@@ -5,6 +5,7 @@ Records are made up for the tests (see test_golden).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -196,3 +197,29 @@ def test_stored_clicks_and_batches_stay_bounded(spark):
     assert kept["clicks"] <= 3 and kept["panes"] <= 60 + 3 and kept["counters"] >= 200
     assert len([d for d in os.listdir(os.path.join(root, "out", "deltas")) if d.startswith("batch_id=")]) <= 2
     assert job.daily_totals().agg(F.sum("click_count")).first()[0] == 360
+
+
+@pytest.mark.parametrize("split", ["arrival", "partition"])
+def test_dashboard_store_up_to_a_chosen_time(spark, split):
+    root = tempfile.mkdtemp(prefix="stream-")
+    seed = spark.createDataFrame([(77, None)], AD_BLACKLIST)
+    log = ad_records(spark)
+    clicks = ads.decode_clicks(log)
+    # Neither end of this hour is the edge of a minute.
+    end = clicks.agg(F.max("event_ts")).first()[0] - dt.timedelta(seconds=17, milliseconds=5)
+    key = F.unix_seconds("arrival_ts") if split == "arrival" else -F.col("kafka_partition")
+    log = log.withColumn("_k", key)
+    for k in sorted(r[0] for r in log.select("_k").distinct().collect()):
+        log.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    partitions = log.select("kafka_partition").distinct().count()
+    store = run_job(spark, root, seed, trend_end=end, topic_partitions=partitions).dashboard_store()
+    accepted = ads.accepted_clicks(clicks, seed, threshold=3)
+    totals = ads.daily_city_ad_clicks(accepted)
+    want = ads.dashboard_entries(
+        ads.blacklist_state(seed, ads.detect_bans(clicks, seed, 3)), ads.user_day_ad_click_counts(accepted), totals,
+        ads.daily_area_top_ads(totals), ads.last_hour_ad_trend(accepted, end))
+    assert rows_of_spark(store) == rows_of_spark(want)
+    assert {r.store for r in store.select("store").distinct().collect()} == {
+        "blacklist", "user:day:adsclick", "day:area:city:adsCount", "area:ads:top3", "dd"}
+    with pytest.raises(ValueError, match="ban threshold 3"):
+        run_job(spark, root, seed, topic_partitions=partitions)
