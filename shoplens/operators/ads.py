@@ -503,15 +503,6 @@ SELECT CAST({t} AS INTEGER) AS threshold, (SELECT count(*) FROM bans) AS banned_
 AD_CLICK_CITY_HOURLY_SQL = duck_ads_with() + """SELECT epoch_ms(ms // 3600000 * 3600000) AS hour, area, adid, count(*) AS click_count
 FROM allowed WHERE epoch_us(arrival_ts) - ms * 1000 <= 3600000000 GROUP BY ALL"""
 
-AD_DASHBOARD_STORE_SQL = duck_ads_with() + """SELECT 'blacklist' AS store, NULL::DATE AS day, NULL::VARCHAR AS area, NULL::VARCHAR AS city,
-  userid, NULL::BIGINT AS adid, NULL::VARCHAR AS value FROM (SELECT userid FROM ad_blacklist UNION SELECT userid FROM bans)
-UNION ALL SELECT 'user:day:adsclick', day, NULL, NULL, userid, adid, count(*)::VARCHAR FROM accepted GROUP BY ALL
-UNION ALL SELECT 'day:area:city:adsCount', day, area, city, NULL, adid, click_count::VARCHAR FROM city_totals
-UNION ALL SELECT 'area:ads:top3', day, area, NULL, NULL, NULL,
-  '[' || string_agg('{"' || adid || '":' || click_count || '}', ',' ORDER BY rank) || ']' FROM top_ads GROUP BY day, area
-UNION ALL SELECT 'dd', NULL, NULL, NULL, NULL, adid,
-  '[' || string_agg('{"' || strftime(minute, '%H:%M') || '":' || click_count || '}', ',' ORDER BY minute) || ']' FROM trend GROUP BY adid"""
-
 AD_REACH_GROWTH_SQL = duck_ads_with() + """, firsts AS (SELECT adid, userid, min(day) AS day FROM accepted GROUP BY ALL)
 SELECT adid, day, (SELECT count(*) FROM firsts f WHERE f.adid = d.adid AND f.day = d.day) AS new_users,
   (SELECT count(*) FROM firsts f WHERE f.adid = d.adid AND f.day <= d.day) AS reach,
