@@ -90,19 +90,21 @@ def visit_action_quality_report(actions: DataFrame, users: DataFrame, cities: Da
                                 products: DataFrame) -> DataFrame:
     """Offending-row counts per data-quality check, every check present.
 
-    One pass over the distinct actions computes all flags; dimension
-    membership comes from left joins on distinct dimension keys (the city
-    dimension broadcast after a size check, the growing user and product
-    dimensions left to the planner).
+    One pass over the distinct actions computes all flags but that of unknown
+    products; users and cities are looked up by left joins on distinct keys (the
+    city dimension broadcast after a size check, the growing user dimension left
+    to the planner).
     """
     lists = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
-    rows = distinct_actions(actions, ["user_id", "city_id", "click_product_id", "click_category_id",
-                                      "date", "action_time", *lists])
+    rows = distinct_actions(actions, ["user_id", "city_id", "click_category_id", "date", "action_time", *lists])
     rows = rows.join(users.select("user_id").distinct().withColumn("_u", F.lit(True)), "user_id", "left")
     rows = checked_join(rows, cities.select("city_id").distinct().withColumn("_c", F.lit(True)),
                         "city_id", "left")
-    rows = rows.join(products.select(F.col("product_id").alias("click_product_id")).distinct()
-                     .withColumn("_p", F.lit(True)), "click_product_id", "left")
+    # Clicks are counted per product first: most actions share one empty product id, and a few products most clicks.
+    clicked = (distinct_actions(actions, ["click_product_id"]).where(known_id("click_product_id"))
+               .groupBy("click_product_id").agg(F.count(F.lit(1)).alias("n")))
+    unknown_clicks = (clicked.join(products, clicked["click_product_id"] == products["product_id"], "left_anti")
+                      .agg(F.coalesce(F.sum("n"), F.lit(0))).scalar())
     bad_list = F.lit(False)
     for c in lists:
         bad_list = bad_list | F.coalesce(has_bad_token(c), F.lit(False))
@@ -112,7 +114,7 @@ def visit_action_quality_report(actions: DataFrame, users: DataFrame, cities: Da
         (raw_rows - F.count(F.lit(1))).alias("exact_copy"),
         F.count_if(F.col("_u").isNull()).alias("unknown_user"),
         F.count_if(F.col("_c").isNull()).alias("unknown_city"),
-        F.count_if(known_id("click_product_id") & F.col("_p").isNull()).alias("unknown_product"),
+        unknown_clicks.alias("unknown_product"),
         F.count_if(F.col("click_category_id").isNull()).alias("null_click_id"),
         F.count_if(bad_list).alias("bad_list_token"),
         F.count_if(late).alias("late_load"))
