@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import actions as act
-from shoplens.operators import (activity, ads, areas, audience, buying, categories, cohort, graph, learning, sequences,
-                                sketches, tasks, topic_audit, visits)
+from shoplens.operators import (activity, ads, areas, audience, buying, categories, cohort, graph, influence, learning,
+                                sequences, sketches, tasks, topic_audit, visits)
 from shoplens.plans import offline, warehouse
 from shoplens.session import work_dir
 from shoplens.sources import conditions, tables
@@ -518,6 +518,12 @@ def user_visits(spark: SparkSession, base_dir: str, idle_minutes: int = 30) -> D
         tables.actions(spark, base_dir), "user_id", "session_id", "page_id", "action_time", "action_seq", "kind"), idle_minutes)
 
 
+def page_sale_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the chance that a session ends in a sale would be without each page."""
+    return influence.page_sale_influence(warehouse.typed_view(
+        tables.actions(spark, base_dir), "session_id", "page_id", "action_time", "action_seq", "kind"))
+
+
 def audience_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category activity for every mix of area, profession and gender, with all subtotals."""
     return audience.audience_cube(tables.actions(spark, base_dir), tables.users(spark, base_dir), tables.cities(spark, base_dir))

@@ -19,6 +19,13 @@ from pyspark.sql import types as T
 from shoplens.plans.offline import folder_names, read_text, remove_folder, write_text_atomically
 
 
+def remove_superseded(spark: SparkSession, table_dir: str, own: set[str], live: set[str]) -> None:
+    """Remove the folders of ``own``, which this process wrote, that are no longer ``live``."""
+    for old in own - live:
+        remove_folder(spark, os.path.join(table_dir, old))
+        own.remove(old)
+
+
 class VersionedTable:
     """A table replaced whole per batch; the pointer records the batch absorbed.
 
@@ -72,13 +79,21 @@ class VersionedTable:
         history.append((version, batch_id))
         write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"),
                               " ".join(f"{v} {b}" for v, b in history))
-        for old in self.own - {v for v, _ in history}:
-            remove_folder(self.spark, os.path.join(self.dir, old))
-            self.own.remove(old)
+        remove_superseded(self.spark, self.dir, self.own, {v for v, _ in history})
+
+    def forget_history(self) -> list[str]:
+        """Keep only the newest version; returns older folders that another process wrote, which stay."""
+        newest = self._history()[-1:]
+        live = {v for v, _ in newest}
+        if not live:
+            return []
+        write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"), " ".join(f"{v} {b}" for v, b in newest))
+        remove_superseded(self.spark, self.dir, self.own, live)
+        return [os.path.join(self.dir, n) for n in folder_names(self.spark, self.dir) if n.startswith("v-") and n not in live]
 
 
 class DailyTable:
-    """A keyed table with a ``day`` column, of which an update rewrites only the days it touches.
+    """A table with a column of days (``day_column``), of which an update rewrites only the days it touches.
 
     Every day's rows lie in a folder of their own.  The pointer file names the
     folder of each day for the last few updates, newest last, so readers see
@@ -89,8 +104,8 @@ class DailyTable:
 
     KEEP = 4
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
-        self.spark, self.dir, self.schema = spark, os.path.join(root, name), schema
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, day_column: str = "day"):
+        self.spark, self.dir, self.schema, self.day_column = spark, os.path.join(root, name), schema, day_column
         self.own: set[str] = set()
 
     def _history(self) -> list[dict]:
@@ -116,8 +131,8 @@ class DailyTable:
         """Put the rows of ``df`` in place of all rows of ``days``, and record the update."""
         version = f"v-{batch_id}-{os.urandom(6).hex()}"
         # The day also stays in the files, so that a day's folder can be read alone.
-        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.col("day").alias("of"))
-         .repartition("of").write.partitionBy("of").parquet(os.path.join(self.dir, version)))
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.col(self.day_column).alias("of"))
+         .hint("rebalance", "of").write.partitionBy("of").parquet(os.path.join(self.dir, version)))
         written = {n.removeprefix("of="): f"{version}/{n}"
                    for n in folder_names(self.spark, os.path.join(self.dir, version)) if n.startswith("of=")}
         self.own |= set(written.values())
@@ -125,9 +140,19 @@ class DailyTable:
         kept = {d: folder for d, folder in (history[-1]["days"] if history else {}).items() if d not in {str(d) for d in days}}
         history = [*history[-(self.KEEP - 1):], {"batch": batch_id, "days": kept | written}]
         write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"), json.dumps(history))
-        for old in self.own - {folder for u in history for folder in u["days"].values()}:
-            remove_folder(self.spark, os.path.join(self.dir, old))
-            self.own.remove(old)
+        remove_superseded(self.spark, self.dir, self.own, {folder for u in history for folder in u["days"].values()})
+
+    def forget_history(self) -> list[str]:
+        """Keep only the newest folder of each day; returns older ones that another process wrote, which stay."""
+        newest = self._history()[-1:]
+        if not newest:
+            return []
+        live = set(newest[0]["days"].values())
+        write_text_atomically(self.spark, os.path.join(self.dir, "_CURRENT"), json.dumps(newest))
+        remove_superseded(self.spark, self.dir, self.own, live)
+        found = [f"{v}/{n}" for v in folder_names(self.spark, self.dir) if v.startswith("v-")
+                 for n in folder_names(self.spark, os.path.join(self.dir, v)) if n.startswith("of=")]
+        return [os.path.join(self.dir, folder) for folder in found if folder not in live]
 
 
 def merge_counts(stored: DataFrame, update: DataFrame, keys, count_col: str = "click_count") -> DataFrame:
