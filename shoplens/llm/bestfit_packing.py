@@ -11,7 +11,6 @@ gathered in one task.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 
@@ -71,11 +70,11 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> n
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, kind: str = "word", end_id: int = END_ID,
-                 capacity: int = SEQUENCE_TOKENS, ids: bool = True) -> DataFrame:
+                 capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's ids and an end id, cut into pieces of at most ``capacity``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers; with ``ids=False`` only
-    their checksum is kept.  ``part`` and ``nth`` number the pieces of a length.
+    ``ids`` holds little-endian unsigned 32-bit numbers.  ``part`` and ``nth``
+    number the pieces of a length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
 
@@ -98,26 +97,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, kind: str = "word", end_i
             runs = [data[b:b + 4 * n] for b, n in zip(begin.tolist(), length.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start),
-                 pa.array(length), pa.array([zlib.crc32(r) for r in runs], pa.int64()),
-                 *([pa.array([bytes(r) for r in runs], pa.binary())] if ids else []),
+                 pa.array(length), pa.array([bytes(r) for r in runs], pa.binary()),
                  pa.array(np.full(len(length), part, np.int32)), pa.array(nth)],
                 names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if ids else []), "part", "nth"]
-    types = [docs.schema["doc_id"].dataType.simpleString(), "int", "long", "long", "long",
-             *(["binary"] if ids else []), "int", "long"]
+    names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
+    types = [docs.schema["doc_id"].dataType.simpleString(), "int", "long", "long", "binary", "int", "long"]
     return docs.select("doc_id", "text").mapInArrow(tokenize, ", ".join(map(" ".join, zip(names, types))))
 
 
 def pack(docs: DataFrame, tokenizer_path: str, kind: str = "word", end_id: int = END_ID,
-         capacity: int = SEQUENCE_TOKENS, ids: bool = True) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and ``offset`` there.
+         capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Every piece of every document with its ``ids``, its ``sequence_id`` and ``offset`` there.
 
     A null or empty text is packed as its end id alone.  Repeated rows are packed
     as often as they occur.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    pieces = saved(token_pieces(docs, tokenizer_path, kind, end_id, capacity, ids), "token_pieces")
+    pieces = saved(token_pieces(docs, tokenizer_path, kind, end_id, capacity), "token_pieces")
     parts = saved(pieces.groupBy("length", "part").agg((F.max("nth") + 1).alias("many")), "piece_counts")
     histogram = {r.length: r.many for r in parts.groupBy("length").agg(F.sum("many").alias("many")).collect()}
     plan = spark.sparkContext.broadcast(plan_sequences(histogram, capacity))

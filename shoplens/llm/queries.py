@@ -51,7 +51,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents laid into sequences of 4096 tokens: each piece's sequence and place."""
-    return bestfit_packing.pack(table(spark, base_dir, "documents"), tokenizer("word_bpe_49k.json"), ids=False)
+    packed = bestfit_packing.pack(table(spark, base_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,7 +46,6 @@ def documents(spark, texts=TEXTS):
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab Zé.,'!1\n\t|<>  ſK中") | st.characters(exclude_categories=["Cs"]), max_size=30), max_size=4))
 def test_ids_equal_the_librarys(kind, texts):
-    import pyarrow as pa
     ids, bounds = encoder(tokenizer_json(path(kind)), kind).encode(*text_bytes(pa.array(texts, pa.string())))
     for i, text in enumerate(texts):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == ids_of(kind, text)
@@ -59,6 +59,16 @@ def test_token_counts(spark):
     assert token_counts.count_tokens(docs.limit(0), path("word")).count() == 0
 
 
+def test_broadcast_pieces_are_the_most_frequent(spark):
+    # Made-up words: each occurs as often as it has letters, and one is too long for the table.
+    texts = [" ".join(["a" * n] * n) for n in range(1, 60)] + ["b" * 200] * 3 + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts * 2], "text string").repartition(3)
+    found = token_counts.frequent_pieces(docs, path("word")).to_pylist()
+    assert found == ["a" * n for n in range(59, 0, -1)]
+    counts = pa.table({"piece": ["x", "y", "x", "z"], "n": [1, 2, 3, 2]})
+    assert token_counts.most_frequent(counts, 2).to_pydict() == {"piece": ["x", "y"], "n": [4, 2]}
+
+
 def test_packing_keeps_every_token_in_few_sequences(spark):
     rows, docs = documents(spark)
     got = bestfit_packing.pack(docs, path("word"), capacity=64).collect()
@@ -128,7 +138,6 @@ def test_grammar_expands_to_the_same_ids(ids):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab Zé.,'!1\n\t|<>  ſK中") | st.characters(exclude_categories=["Cs"]), max_size=30), max_size=4))
 def test_ids_by_prefixes_equal_the_librarys(texts):
-    import pyarrow as pa
     ids, bounds = prefix_bpe.prefix_encoder(tokenizer_json(path("byte"))).encode(*text_bytes(pa.array(texts, pa.string())))
     for i, text in enumerate(texts):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == ids_of("byte", text)
