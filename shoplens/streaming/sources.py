@@ -29,6 +29,9 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def replay_records(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Replay stored records from a folder of Parquet files, oldest file first."""
+    """Replay stored records from a folder of Parquet files, oldest file first.
+
+    The folder may be partitioned by ``kafka_partition``.
+    """
     return (spark.readStream.schema(ADS_LOG).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+            .parquet(path).select(*ADS_LOG.names))
