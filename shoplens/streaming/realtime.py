@@ -225,6 +225,9 @@ class AdClickJob:
             raise RuntimeError(f"injected failure in batch {b}")
 
     def process(self, batch: DataFrame, b: int) -> None:
+        # In the stream's own session, let cached tables have as many partitions as their size asks for;
+        # else each step below starts a task for every shuffle partition, however small the batch.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         parsed = ads.parse_records(self._new_records(batch, b)).persist(StorageLevel.MEMORY_AND_DISK)
         held = [parsed]
         try:
