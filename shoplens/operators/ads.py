@@ -53,8 +53,9 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid record, else the first that applies:
     null_value, empty, field_count or bad_number.  The value is split once
-    and each number parsed once, in staged projections, so the per-row work
-    stays a single pass of the text.
+    and each number parsed once, in staged projections.  The fields come out of
+    a list of one entry, because filters on plain columns would move below the
+    projections and parse the text again for every field they name.
     """
     base = ["kafka_partition", "kafka_offset", "arrival_ts", "value"]
     split = records.select(*base, F.split(F.col("value"), ",", -1).alias("_f"))
@@ -72,11 +73,12 @@ def parse_records(records: DataFrame) -> DataFrame:
                     F.lit("bad_number")))
     classified = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return classified.select(
-        *base, "reason",
+    fields = F.struct(
+        "reason",
         F.when(ok, F.timestamp_millis("_ms")).alias("event_ts"),
         F.when(ok, F.col("_area")).alias("area"), F.when(ok, F.col("_city")).alias("city"),
         F.when(ok, F.col("_uid")).alias("userid"), F.when(ok, F.col("_ad")).alias("adid"))
+    return classified.select(*base, F.inline(F.array(fields)))
 
 
 def decoded_clicks(parsed: DataFrame) -> DataFrame:

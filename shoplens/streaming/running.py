@@ -118,9 +118,14 @@ class HourlyAreaClicks:
         in_time = F.unix_micros("arrival_ts") - F.unix_micros("event_ts") <= 1000 * self.lateness_ms
         counted = ads.count_by(clicks.where(in_time).withColumn("hour", truncate_ts("event_ts", MS_HOUR)), *HOUR_KEYS)
         if self.counts.absorbed() < batch_id:
-            days = [r[0] for r in counted.select("day").distinct().collect()]
-            merged = self.counts.read(days).unionByName(counted).groupBy(*HOUR_KEYS).agg(F.sum("click_count").alias("click_count"))
-            self.counts.replace_days(merged, days, batch_id)
+            # Kept, so that the records are read and parsed once.
+            counted = counted.persist()
+            try:
+                days = [r[0] for r in counted.select("day").distinct().collect()]
+                merged = self.counts.read(days).unionByName(counted).groupBy(*HOUR_KEYS).agg(F.sum("click_count").alias("click_count"))
+                self.counts.replace_days(merged, days, batch_id)
+            finally:
+                counted.unpersist()
         raise_offsets(self.offsets, seen, records, batch_id)
 
     def table(self) -> DataFrame:

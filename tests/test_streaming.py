@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,3 +224,41 @@ def test_dashboard_store_up_to_a_chosen_time(spark, split):
         "blacklist", "user:day:adsclick", "day:area:city:adsCount", "area:ads:top3", "dd"}
     with pytest.raises(ValueError, match="ban threshold 3"):
         run_job(spark, root, seed, topic_partitions=partitions)
+
+
+def click_records(spark, users, arrival="2026-05-02 10:00:00"):
+    """Made-up records of one topic partition: a click on ad 7 for each user, a second apart."""
+    start = dt.datetime.fromisoformat(arrival).replace(tzinfo=dt.timezone.utc)
+    rows = [(0, i, start + dt.timedelta(seconds=i), f"{int((start.timestamp() + i) * 1000)},North,Harrowgate,{user},7")
+            for i, user in enumerate(users)]
+    return spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, arrival_ts timestamp, value string")
+
+
+def read_count(df):
+    """``df`` and a counter of the rows that are read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
+def test_filters_on_clicks_do_not_parse_the_record_again(spark):
+    clicks = ads.decoded_clicks(ads.parse_records(ads.distinct_records(click_records(spark, [1, 2]))))
+    late = clicks.where((F.col("adid") > 5) & (F.col("event_ts") <= F.col("arrival_ts")))
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert late.count() == 2
+
+
+def test_running_counts_read_the_clicks_of_a_batch_once(spark, tmp_path, monkeypatch):
+    from shoplens.streaming import running
+    seed = spark.createDataFrame([], "userid long, added_at timestamp")
+    for sink in (running.HourlyAreaClicks,):
+        clicks, read = read_count(ads.decoded_clicks(ads.parse_records(click_records(spark, [1, 1, 2]))))
+        monkeypatch.setattr(ads, "decoded_clicks", lambda parsed, clicks=clicks: clicks)
+        sink(spark, str(tmp_path / sink.__name__), seed)(click_records(spark, [1, 1, 2]), 0)
+        monkeypatch.undo()
+        assert read.value == 3
