@@ -143,10 +143,14 @@ class RunningTotals(KeyedTotalsSink):
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         seen = self.offsets.read_before(batch_id)
         clicks = ads.drop_listed_users(ads.decoded_clicks(ads.parse_records(undelivered(records, seen))), self.seed)
-        counted = ads.daily_city_ad_clicks(clicks)
-        before = self.totals.read_before(batch_id).join(counted.select(*TOTAL_KEYS), TOTAL_KEYS, "left_semi")
-        changed = before.unionByName(counted).groupBy(*TOTAL_KEYS).agg(F.sum("click_count").cast("bigint").alias("click_count"))
-        super().__call__(changed, batch_id)
+        # Kept, so that the records are read and parsed once.
+        counted = ads.daily_city_ad_clicks(clicks).persist()
+        try:
+            before = self.totals.read_before(batch_id).join(counted.select(*TOTAL_KEYS), TOTAL_KEYS, "left_semi")
+            changed = before.unionByName(counted).groupBy(*TOTAL_KEYS).agg(F.sum("click_count").cast("bigint").alias("click_count"))
+            super().__call__(changed, batch_id)
+        finally:
+            counted.unpersist()
         raise_offsets(self.offsets, seen, records, batch_id)
 
 

@@ -256,7 +256,7 @@ def test_filters_on_clicks_do_not_parse_the_record_again(spark):
 def test_running_counts_read_the_clicks_of_a_batch_once(spark, tmp_path, monkeypatch):
     from shoplens.streaming import running
     seed = spark.createDataFrame([], "userid long, added_at timestamp")
-    for sink in (running.HourlyAreaClicks,):
+    for sink in (running.HourlyAreaClicks, running.RunningTotals):
         clicks, read = read_count(ads.decoded_clicks(ads.parse_records(click_records(spark, [1, 1, 2]))))
         monkeypatch.setattr(ads, "decoded_clicks", lambda parsed, clicks=clicks: clicks)
         sink(spark, str(tmp_path / sink.__name__), seed)(click_records(spark, [1, 1, 2]), 0)
