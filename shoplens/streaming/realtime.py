@@ -40,6 +40,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.timecols import MS_MINUTE, epoch_ms, truncate_ts
 from shoplens.operators import ads
-from shoplens.plans.offline import read_text, write_text_atomically
+from shoplens.plans.offline import read_text, remove_folder, write_text_atomically
 from shoplens.plans.sinks import DailyTable, VersionedTable
 from shoplens.streaming.batchlog import BatchLog
 
@@ -115,6 +116,7 @@ class AdClickJob:
         # Running state folded up to some batch; reads take it plus later deltas.
         self.state = VersionedTable(spark, out_dir, "state", DELTA_SCHEMA)
         self.compact_every = compact_every
+        self.steps: list[str] = []
         self.totals = DailyTable(spark, out_dir, "daily_city_ad_clicks", CITY_SCHEMA)
         self.top_ads = DailyTable(spark, out_dir, "daily_area_top_ads", T.StructType([
             T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
@@ -193,26 +195,38 @@ class AdClickJob:
         return (clicks.select("userid").distinct()
                 .join(reached.unionByName(bans.select("userid")), "userid", "left_semi"))
 
+    def _step(self, df: DataFrame) -> DataFrame:
+        """The rows written to a folder of this batch's own and read again.
+
+        Later steps name the bans and clicks several times over.  From files each
+        of them is planned and computed alone, not with all the steps before it.
+        """
+        path = os.path.join(self.out_dir, "steps", uuid.uuid4().hex)
+        self.steps.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _forget_steps(self) -> None:
+        while self.steps:
+            remove_folder(self.spark, self.steps.pop())
+
     def _changes(self, clicks: DataFrame, b: int) -> tuple[DataFrame, DataFrame]:
         """Clicks to count (``click_count`` 1) or take back (-1), and the bans set or moved."""
         bans = ads.earliest_bans(self._delta("bans", before=b))
-        clicks = ads.apply_bans(clicks, bans)
-        users = self._to_recheck(clicks, bans, b).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if users.isEmpty():
-                return clicks.withColumn("click_count", F.lit(1)), bans.limit(0)
-            stored = ads.apply_bans(self._delta("clicks", before=b).join(users, "userid", "left_semi"), bans)
-            known = stored.unionByName(clicks.join(users, "userid", "left_semi"))
-            # Clicks that are stored only as counts arrived before all others.
-            keys = ["userid", "day", "adid"]
-            counts = self._delta("counters", before=b).join(users, "userid", "left_semi")
-            listed = ads.user_day_ad_click_counts(stored).withColumn("click_count", -F.col("click_count"))
-            moved = ads.earliest_bans(ads.crossing_times(known, self.threshold, summed(counts.unionByName(listed), *keys)))
-            counted = ads.apply_bans(clicks, moved).withColumn("click_count", F.lit(1))
-            taken_back = ads.clicks_after_ban(stored, moved).withColumn("click_count", F.lit(-1))
-            return counted.unionByName(taken_back), moved
-        finally:
-            users.unpersist()
+        clicks = self._step(ads.apply_bans(clicks, bans))
+        users = self._step(self._to_recheck(clicks, bans, b))
+        if users.isEmpty():
+            return clicks.withColumn("click_count", F.lit(1)), bans.limit(0)
+        stored = self._step(ads.apply_bans(self._delta("clicks", before=b).join(users, "userid", "left_semi"), bans))
+        known = stored.unionByName(clicks.join(users, "userid", "left_semi"))
+        # Clicks that are stored only as counts arrived before all others.
+        keys = ["userid", "day", "adid"]
+        counts = self._delta("counters", before=b).join(users, "userid", "left_semi")
+        listed = ads.user_day_ad_click_counts(stored).withColumn("click_count", -F.col("click_count"))
+        moved = self._step(ads.earliest_bans(ads.crossing_times(known, self.threshold, summed(counts.unionByName(listed), *keys))))
+        counted = ads.apply_bans(clicks, moved).withColumn("click_count", F.lit(1))
+        taken_back = ads.clicks_after_ban(stored, moved).withColumn("click_count", F.lit(-1))
+        return self._step(counted.unionByName(taken_back)), moved
 
     def _pane_start(self):
         """The pane in which a click counts for the trend; null if it can't be in the trend."""
@@ -229,17 +243,11 @@ class AdClickJob:
         # else each step below starts a task for every shuffle partition, however small the batch.
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         parsed = ads.parse_records(self._new_records(batch, b)).persist(StorageLevel.MEMORY_AND_DISK)
-        held = [parsed]
         try:
             clicks = (ads.drop_listed_users(ads.decoded_clicks(parsed), self.seed)
                       .withColumn("pane_start", self._pane_start())
                       .select(*DELTA_KINDS["clicks"]))
             changes, bans = self._changes(clicks, b)
-            changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(changes)
-            # Materialise once; the delta branches below then read the cache
-            # instead of each recomputing decode, bans and acceptance.
-            changes.count()
             parts = {
                 "offsets": parsed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"),
                                                                  F.max("arrival_ts").alias("arrival_ts")),
@@ -260,8 +268,8 @@ class AdClickJob:
             if self.compact_every and (b + 1) % self.compact_every == 0:
                 self._compact(b)
         finally:
-            for df in held:
-                df.unpersist()
+            parsed.unpersist()
+            self._forget_steps()
 
     def _refresh(self, b: int) -> None:
         delta = self.deltas.only(b).where(F.col("kind") == "city").select(*TOTAL_KEYS, "click_count")

@@ -253,6 +253,18 @@ def test_filters_on_clicks_do_not_parse_the_record_again(spark):
     assert late.count() == 2
 
 
+def test_changes_of_a_batch_with_a_new_ban_are_read_from_files(spark, tmp_path):
+    seed = spark.createDataFrame([], "userid long, added_at timestamp")
+    job = AdClickJob(spark, str(tmp_path), seed, threshold=2)
+    clicks = ads.decoded_clicks(ads.parse_records(click_records(spark, [1, 1, 1, 2]))).withColumn("pane_start", F.col("event_ts"))
+    changes, bans = job._changes(clicks.select("userid", "arrival_ts", "day", "area", "city", "adid", "pane_start"), 0)
+    assert "Join" not in changes._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.userid for r in changes.collect()) == [1, 1, 2]
+    assert [r.userid for r in bans.collect()] == [1]
+    job._forget_steps()
+    assert os.listdir(tmp_path / "steps") == []
+
+
 def test_running_counts_read_the_clicks_of_a_batch_once(spark, tmp_path, monkeypatch):
     from shoplens.streaming import running
     seed = spark.createDataFrame([], "userid long, added_at timestamp")
