@@ -274,3 +274,11 @@ def test_running_counts_read_the_clicks_of_a_batch_once(spark, tmp_path, monkeyp
         sink(spark, str(tmp_path / sink.__name__), seed)(click_records(spark, [1, 1, 2]), 0)
         monkeypatch.undo()
         assert read.value == 3
+
+
+def test_forecast_reads_the_clicks_once(spark):
+    from shoplens.operators.learning import click_forecast
+    days = [click_records(spark, [1] * 5, f"2026-05-0{d} {h:02}:00:00") for d in (1, 2, 3) for h in (3, 9, 15)]
+    clicks, read = read_count(ads.decoded_clicks(ads.parse_records(reduce(lambda a, b: a.unionByName(b), days))))
+    assert [r.adid for r in click_forecast(clicks).collect()] == [7]
+    assert read.value == 45
