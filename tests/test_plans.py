@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.operators.sequences import session_steps
 from shoplens.plans import queries as q
 from tests.conftest import sf_dir
 
@@ -46,3 +48,14 @@ def test_scan_reads_only_needed_columns(spark):
 def test_top_k_is_limited_per_group_before_the_shuffle(spark):
     text = plan_text(q.ad_click_blacklist(spark, sf_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_sessions_of_tasks_are_ordered_from_actions_dealt_out_once(spark):
+    rows = [(i, "a" if i % 3 else "b", i, f"2026-05-01 {10 + i // 4}:{i:02}:00") for i in range(12)]
+    actions = spark.createDataFrame(rows, "action_seq long, session_id string, page_id long, action_time string")
+    tasks = spark.createDataFrame([(1, 0), (2, 5)], "task_id long, first long")
+    copies = lambda df: df.join(F.broadcast(tasks), F.col("action_seq") >= F.col("first")).drop("first")
+    found = session_steps(actions, ["task_id"], copies)
+    expected = session_steps(copies(actions), ["task_id"])
+    key = lambda df: sorted(map(str, df.select(*sorted(expected.columns)).collect()))
+    assert key(found) == key(expected) and found.count() == 19
