@@ -75,6 +75,16 @@ def test_tasks_equal_single_cohorts(spark):
         assert sorted(tuple(r)[1:] for r in conv if r.task_id == t.task_id) == want, t.task_id
 
 
+def test_cohorts_are_counted_before_tasks_are_applied(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("if(id < 600, '2026-05-01', '2026-05-02') as _day", "array(30) as _ages")
+    bounds = spark.createDataFrame([("2026-05-01", "a", 20, 40), ("2026-05-02", "a", 20, 40), ("2026-05-01", "b", None, None),
+                                    ("2026-05-02", "c", 40, None)], "_day string, task_id string, start_age int, end_age int")
+    copied, copy = [], tasks.for_each_task
+    monkeypatch.setattr(tasks, "for_each_task", lambda given, of: copied.append(given.count()) or copy(given, of))
+    assert {tuple(r) for r in tasks.cohort_sizes(rows, bounds).collect()} == {("a", 1000), ("b", 600)}
+    assert copied == [2]
+
+
 def test_offline_job_rerun_replaces(spark):
     out = tempfile.mkdtemp(prefix="offline-")
     args = (tables.actions(spark, BASE), tables.users(spark, BASE), tables.report_conditions(spark, BASE), out)
